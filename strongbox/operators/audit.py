@@ -36,22 +36,26 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def multiset_difference(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """One row ``n_missing, n_extra``: rows of ``expected`` absent from ``actual`` and the reverse.
+def multiset_difference(expected: DataFrame, actual: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """``n_missing, n_extra``: rows of ``expected`` absent from ``actual`` and the reverse.
 
     Both sides must have the same column names, order and types, else this
     raises. Counts respect multiplicity and NULL equals NULL. It is one
-    aggregation over the union of both sides, so each side is read once.
+    aggregation over the union of both sides, so each side is read once. With
+    ``by``, the counts are per value of those columns (which must be among
+    the compared ones); otherwise there is one row.
     """
     if [(f.name, f.dataType) for f in expected.schema.fields] != [(f.name, f.dataType) for f in actual.schema.fields]:
         raise ValueError(
             f"schemas differ: {expected.schema.simpleString()} vs {actual.schema.simpleString()}"
         )
+    by = by or []
     e = groupable(expected).withColumn("__e", F.lit(1)).withColumn("__a", F.lit(0))
     a = groupable(actual).withColumn("__e", F.lit(0)).withColumn("__a", F.lit(1))
     cols = [F.col(f"`{c}`") for c in expected.columns]
     per_row = e.unionByName(a).groupBy(*cols).agg(F.sum("__e").alias("__ne"), F.sum("__a").alias("__na"))
-    return per_row.agg(
+    grouped = per_row.groupBy(*by) if by else per_row
+    return grouped.agg(
         F.coalesce(F.sum(F.greatest(F.col("__ne") - F.col("__na"), F.lit(0))), F.lit(0)).cast("long").alias("n_missing"),
         F.coalesce(F.sum(F.greatest(F.col("__na") - F.col("__ne"), F.lit(0))), F.lit(0)).cast("long").alias("n_extra"),
     )

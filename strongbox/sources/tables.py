@@ -82,3 +82,19 @@ def scan_source(source: TableSource, directory: DataFrame, namespace: str, schem
     if hit == 0:
         raise TableNotListed(f"{namespace}.{schema}.{table} is not listed")
     return source.table(table)
+
+
+class FrameSource(TableSource):
+    """Named DataFrames first, then another source: for tables derived on the fly."""
+
+    def __init__(self, frames: dict[str, DataFrame], fallback: TableSource | None = None):
+        self.frames = frames
+        self.fallback = fallback
+        self.spark = next(iter(frames.values())).sparkSession if frames else fallback.spark
+
+    def table(self, name: str) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
+        if self.fallback is None:
+            raise KeyError(name)
+        return self.fallback.table(name)

@@ -371,6 +371,29 @@ def archive(
     return ArchiveResult(run_info(spark, root, run), keys, owned)
 
 
+def archived_table_sizes(spark: SparkSession, info: RunInfo) -> DataFrame:
+    """``table_name, n_rows, bytes`` of the whole tables a run archived, read back."""
+    parts = []
+    for s in info.steps:
+        if s.get("kind") != "table":
+            continue
+        name = s["source_table"]
+        schema = info.table_schema(name)
+        stored = spark.read.schema(schema).parquet(f"{info.attempt_dir}/tables/{name}")
+        parts.append(
+            stored.agg(
+                F.count(F.lit(1)).cast("long").alias("n_rows"),
+                F.coalesce(F.sum(row_bytes(schema)), F.lit(0)).cast("long").alias("bytes"),
+            ).select(F.lit(name).alias("table_name"), "n_rows", "bytes")
+        )
+    if not parts:
+        return spark.createDataFrame([], "table_name string, n_rows bigint, bytes bigint")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def source_slices(plan: Plan, source: TableSource, keys: dict[str, DataFrame], uses: list[tuple[str, Step]], table: str, layout: str) -> DataFrame:
     """The slices of one source table as the archive should hold them, recomputed from the source."""
     targets = [(f"{ch}\u0000{st.name}", st.key_column, keys[ch]) for ch, st in uses]

@@ -44,18 +44,25 @@ def union_once(slices: list[DataFrame]) -> DataFrame:
 
 
 def restore_batch(
-    spark: SparkSession, info: RunInfo, tables: dict[str, VersionedTable], restore_id: str, tables_root: str | None = None
+    spark: SparkSession,
+    info: RunInfo,
+    tables: dict[str, VersionedTable],
+    restore_id: str,
+    tables_root: str | None = None,
+    only: list[str] | None = None,
 ) -> dict[str, int]:
     """Appends every slice of a run to the table its step names; recreates whole tables.
 
     A target read by several chapters or steps gets the multiset union of
     their slices, so a row two chapters archived comes back once per source
-    occurrence. Returns the rows appended per target.
+    occurrence. ``only`` limits the restore to some target tables. Running
+    the same ``restore_id`` again appends only what is still missing.
+    Returns the rows appended per target by this call.
     """
     order = restore_order(info)
     targets: list[str] = []
     for s in order:
-        if s["source_table"] not in targets:
+        if s["source_table"] not in targets and (only is None or s["source_table"] in only):
             targets.append(s["source_table"])
     for table in targets:
         tables[table].check_schema(spark.createDataFrame([], info.table_schema(table)))

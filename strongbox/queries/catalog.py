@@ -162,18 +162,3 @@ def project_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every project below each selected project, with its depth."""
     source, _, keys = _retention(spark, data_dir)
     return graph.descendants(source.table("projects"), keys["projects"], "project_id", "parent_id")
-
-
-def restore_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Position-by-position schema check of invoices against a reshaped copy of it.
-
-    The target moves ``due_on`` before ``issued_on`` and widens ``amount`` to
-    decimal(14,2), the kinds of drift a restore by position must catch.
-    """
-    invoices = parquet_source(spark, data_dir).table("invoices")
-    cols = list(invoices.columns)
-    i, j = cols.index("issued_on"), cols.index("due_on")
-    cols[i], cols[j] = cols[j], cols[i]
-    target = invoices.select(*[F.col(c).cast("decimal(14,2)").alias(c) if c == "amount" else F.col(c) for c in cols])
-    rows = audit.compare_schemas(invoices.schema, target.schema)
-    return spark.createDataFrame(rows, audit.SCHEMA_CHECK)

@@ -228,3 +228,28 @@ def customers_segment_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = sizing.sliced_sizes({"orders": orders, "lineitem": lineitem, "events": events})
     n_entities = keys.agg(F.count(F.lit(1)).cast("long")).scalar()
     return stats.select("table_name", n_entities.alias("n_entities"), "n_rows", "bytes")
+
+
+def approx_slice_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quick estimate of each chapter's hook slice, exact where the slice is small."""
+    source, plan, keys = _retention(spark, data_dir)
+    return sizing.approx_hook_totals(plan, source, keys)
+
+
+# A user-written step: the step's table rows of the given ids within the date bounds.
+INVOICES_IN_WINDOW_SQL = """
+SELECT t.invoice_id, t.tenant_id, t.issued_on, t.amount
+FROM IDENTIFIER(:step_name) AS t
+WHERE t.tenant_id IN (SELECT entity_id FROM {ids})
+  AND t.issued_on BETWEEN :start_date AND :end_date
+"""
+
+
+def sql_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoices step written as SQL, with ids, bounds and step name bound as parameters."""
+    from datetime import date
+
+    from strongbox.operators.sqlstep import run_sql_step
+
+    source, _, keys = _retention(spark, data_dir)
+    return run_sql_step(source, INVOICES_IN_WINDOW_SQL, keys["tenants"], "invoices", date(2022, 1, 1), date(2025, 12, 31))

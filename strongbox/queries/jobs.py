@@ -289,3 +289,24 @@ def restore_shared_rows_once(spark: SparkSession, data_dir: str) -> DataFrame:
     restored = tables["projects"].read().join(held.select("project_id"), "project_id", "left_semi")
     copies = restored.groupBy("project_id").agg(F.count(F.lit(1)).cast("long").alias("copies"))
     return copies.join(held, "project_id").select("project_id", "copies", "chapters")
+
+
+def streaming_archive_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activity log archived as a stream for the selected tenants, started twice.
+
+    The second start resumes from the saved progress and finds nothing new,
+    so every row is archived exactly once.
+    """
+    from strongbox.streaming.archive_log import archived_log_sizes, start_log_archive
+
+    source, plan, root = _setup(spark, data_dir, "stream")
+    keys = entities.select_entity_keys(source, plan.chapter("tenants"))
+    schema = source.table("activity_log").schema
+    for _ in range(2):
+        q = start_log_archive(
+            spark, data_dir, schema, keys, "tenant_id", f"{root}/archive", f"{root}/checkpoint",
+            file_glob="activity_log.parquet",
+        )
+        q.awaitTermination()
+    sizes = archived_log_sizes(spark, f"{root}/archive", schema, "ingested_at")
+    return sizes.select(F.col(ENTITY_ID).cast("bigint").alias(ENTITY_ID), "n_rows", "bytes", "last_ingested_at")

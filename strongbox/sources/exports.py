@@ -58,32 +58,34 @@ def import_table(spark: SparkSession, export: str, table_root: str) -> Versioned
     return target
 
 
-CSV_OPTIONS = {
+CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
-    "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
 
+# On read, an unquoted empty field is NULL and a quoted empty field ("") is
+# empty text. The reader reports unquoted empty fields as ``nullValue``, so it
+# is set to a character that a written field never consists of alone (NUL).
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "inferSchema": "false", "nullValue": "\u0000"}
+
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Writes ``df`` as CSV with a header line.
 
-    Every non-NULL value is quoted, so commas, quotes, newlines and edge
-    spaces survive, and an empty text stays apart from NULL (an unquoted
-    empty field).
+    Fields holding quotes, commas or line breaks are quoted with quotes
+    doubled, edge spaces are kept, NULL is an empty field and empty text is
+    a quoted empty field, so the two stay apart.
     """
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Reads a CSV export back by its header, every column as text."""
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("inferSchema", "false").csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).csv(path)
 
 
 def sql_literal(c: Column, dtype: T.DataType) -> Column:

@@ -4,17 +4,21 @@ Lines form statements: a statement ends at the end of a line that, after
 trailing white space, ends with ';' outside a quoted string. Comment lines,
 ``\\`` commands and blank lines outside a statement stand alone.
 
-Whether a line starts inside a statement depends on the lines before it, so
-the split is computed as a fixed point instead of a sequential scan over a
-whole file: every line first assumes it starts outside a statement; lines
-that leave a statement open hand their state to the next line, and those
-hand-overs are re-evaluated until nothing changes. Each round is a join on
-``(dump_name, line_no)``; the number of rounds is the number of lines of the
-longest statement, and no file ever has to fit in one task.
+Whether a line starts inside a statement depends on every line before it. The
+split is computed without a sequential scan: each line is a small function
+from the state before it (outside a statement, inside one, inside a quoted
+string) to the state after it, plus the number of the last statement start
+it saw. Such functions compose associatively, so a parallel prefix by
+doubling (join each line with the line 1, 2, 4, ... places earlier) gives
+every line the composition of all lines before it in about log2(lines per
+file) joins. No file has to fit in one task, and an unterminated quote costs
+no more than any other line.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,63 +32,78 @@ VALUE_TOKEN_PATTERN = r"('(?:[^']++|'')*+'|NULL|null|[-+]?[0-9][0-9.eE+-]*|true|
 DATABASE_COMMAND_PATTERN = r"(?i)\b(DROP|CREATE)\s+DATABASE\b"
 
 
-def _line_flags(lines: DataFrame) -> DataFrame:
+def _line_functions(lines: DataFrame) -> DataFrame:
+    """Per line: ``exit`` (state after the line for each state before it) and
+    ``last`` (the line's number when it starts a statement from that state, else 0)."""
     line = F.col("line")
     quotes = F.length(line) - F.length(F.replace(line, F.lit("'"), F.lit("")))
+    odd = F.pmod(quotes, F.lit(2)) == 1
+    semi = line.rlike(r";\s*$")
+    alone = line.startswith("--") | line.startswith("\\") | (F.trim(line) == "")
+    after_open = F.when(odd, F.lit(IN_QUOTE)).when(semi, F.lit(OUT)).otherwise(F.lit(IN))
+    after_quote = F.when(~odd, F.lit(IN_QUOTE)).when(semi, F.lit(OUT)).otherwise(F.lit(IN))
+    from_out = F.when(alone, F.lit(OUT)).otherwise(after_open)
+    starts = F.when(alone, F.lit(0)).otherwise(F.col("line_no"))
     return lines.select(
         "dump_name",
         "line_no",
-        (F.pmod(quotes, F.lit(2)) == 1).alias("odd"),
-        line.rlike(r";\s*$").alias("semi"),
-        (line.startswith("--") | line.startswith("\\") | (F.trim(line) == "")).alias("alone"),
+        alone.alias("alone"),
+        F.array(from_out, after_open, after_quote).alias("exit"),
+        F.array(starts.cast("long"), F.lit(0).cast("long"), F.lit(0).cast("long")).alias("last"),
     )
 
 
-def _end_state(start, odd, semi, alone):
-    """State after a line, given the state before it (see the module docstring)."""
-    after_open = F.when(odd, F.lit(IN_QUOTE)).when(semi, F.lit(OUT)).otherwise(F.lit(IN))
-    after_quote = F.when(~odd, F.lit(IN_QUOTE)).when(semi, F.lit(OUT)).otherwise(F.lit(IN))
-    return (
-        F.when(start == OUT, F.when(alone, F.lit(OUT)).otherwise(after_open))
-        .when(start == IN, after_open)
-        .otherwise(after_quote)
-    )
+def _compose(later_exit, later_last, earlier_exit, earlier_last):
+    """The function of two consecutive spans, the earlier one applied first."""
+    def pick(arr, state):
+        return F.element_at(arr, state + 1)
 
+    exits, lasts = [], []
+    for s in (OUT, IN, IN_QUOTE):
+        mid = pick(earlier_exit, F.lit(s))
+        exits.append(pick(later_exit, mid))
+        seen = pick(later_last, mid)
+        lasts.append(F.when(seen > 0, seen).otherwise(pick(earlier_last, F.lit(s))))
+    return F.array(*exits), F.array(*lasts)
 
-def statement_starts(lines: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """``dump_name, line_no, start, first``: each line's state before it and the
-    first line of the statement it belongs to (itself when it starts one)."""
+
+def statement_starts(lines: DataFrame) -> DataFrame:
+    """``dump_name, line_no, start, first, alone``: the state before each line and
+    the first line of the statement it belongs to."""
     spark = lines.sparkSession
     shared_root(spark)
-    flags = _line_flags(lines).checkpoint()
-    overrides = spark.createDataFrame([], "dump_name string, line_no long, start int, first long")
-    previous = None
-    for _ in range(max_rounds):
-        state = flags.join(overrides, ["dump_name", "line_no"], "left").select(
+    fn = _line_functions(lines).checkpoint()
+    longest = fn.agg(F.max("line_no")).first()[0] or 0
+    rounds = max(0, math.ceil(math.log2(longest))) if longest > 1 else 0
+    cur = fn
+    for k in range(rounds):
+        step = 1 << k
+        earlier = cur.select(
+            "dump_name",
+            (F.col("line_no") + step).alias("line_no"),
+            F.col("exit").alias("e_exit"),
+            F.col("last").alias("e_last"),
+        )
+        joined = cur.join(earlier, ["dump_name", "line_no"], "left")
+        exits, lasts = _compose(F.col("exit"), F.col("last"), F.col("e_exit"), F.col("e_last"))
+        cur = joined.select(
             "dump_name",
             "line_no",
-            F.coalesce("start", F.lit(OUT)).alias("start"),
-            F.coalesce("first", "line_no").alias("first"),
-            "odd",
-            "semi",
             "alone",
-        )
-        ended = state.withColumn("end", _end_state(F.col("start"), F.col("odd"), F.col("semi"), F.col("alone")))
-        nxt = (
-            ended.where(F.col("end") != OUT)
-            .select("dump_name", (F.col("line_no") + 1).alias("line_no"), F.col("end").alias("start"), "first")
-            .join(flags.select("dump_name", "line_no"), ["dump_name", "line_no"], "left_semi")
-            .checkpoint()
-        )
-        if previous is not None and nxt.exceptAll(previous).isEmpty() and previous.exceptAll(nxt).isEmpty():
-            overrides = nxt
-            break
-        previous = overrides = nxt
-    return flags.join(overrides, ["dump_name", "line_no"], "left").select(
+            F.when(F.col("e_exit").isNull(), F.col("exit")).otherwise(exits).alias("exit"),
+            F.when(F.col("e_exit").isNull(), F.col("last")).otherwise(lasts).alias("last"),
+        ).checkpoint()
+    prefix = cur.select(
+        "dump_name", "line_no", "alone",
+        F.element_at("exit", 1).alias("after"),
+        F.element_at("last", 1).alias("first"),
+    )
+    before = prefix.select("dump_name", (F.col("line_no") + 1).alias("line_no"), F.col("after").alias("start"))
+    return prefix.join(before, ["dump_name", "line_no"], "left").select(
         "dump_name",
         "line_no",
         F.coalesce("start", F.lit(OUT)).alias("start"),
-        F.coalesce("first", "line_no").alias("first"),
+        "first",
         "alone",
     )
 

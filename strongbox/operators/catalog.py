@@ -144,3 +144,14 @@ def late_rows(raw: DataFrame, log: DataFrame, run: str, chapter: str, key_column
         F.min(time_column).alias("first_occurred_at"),
         F.max(arrival_column).alias("last_ingested_at"),
     )
+
+
+def entities_missing_from_source(raw: DataFrame, chapter: str, entities_table: DataFrame, key_column: str) -> DataFrame:
+    """Catalog rows of ``chapter`` whose entity no longer exists in its source table.
+
+    Ids compare as text with the key's decimal text, so ``007`` never matches 7.
+    Such entities can still be restored, but no new run will select them.
+    """
+    live = entities_table.select(F.col(key_column).cast("string").alias("__live")).where(F.col("__live").isNotNull()).distinct()
+    rows = raw.where(F.col("chapter") == F.lit(chapter)).select("run_name", "chapter", "entity_id").distinct()
+    return rows.join(live, F.col("entity_id") == F.col("__live"), "left_anti")

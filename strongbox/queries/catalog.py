@@ -162,3 +162,12 @@ def project_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every project below each selected project, with its depth."""
     source, _, keys = _retention(spark, data_dir)
     return graph.descendants(source.table("projects"), keys["projects"], "project_id", "parent_id")
+
+
+def catalog_entities_missing_from_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog tenants and projects, per run, whose entity no longer exists in the source."""
+    source = parquet_source(spark, data_dir)
+    raw = source.table("archive_index")
+    tenants = catalog.entities_missing_from_source(raw, "tenants", source.table("tenants"), "tenant_id")
+    projects = catalog.entities_missing_from_source(raw, "projects", source.table("projects"), "project_id")
+    return tenants.unionByName(projects)

@@ -21,7 +21,8 @@ def normalize_catalog(raw: DataFrame) -> DataFrame:
     """Typed catalog: ``run_name, chapter, entity_id, prefix, created_at, attributes``.
 
     One row per run, chapter and entity. If several rows share these, the
-    earliest non-NULL time wins and prefix and attributes come from that row.
+    earliest non-NULL time wins and prefix and attributes come from that row
+    (on equal times, the row with the most attributes).
     Ids stay text, so ``007`` stays ``007``.
     """
     typed = raw.select(
@@ -31,8 +32,11 @@ def normalize_catalog(raw: DataFrame) -> DataFrame:
         "prefix",
         parse_catalog_time("created_at").alias("created_at"),
         attribute_map("attributes").alias("attributes"),
+        (-F.coalesce(F.size("attributes"), F.lit(-1))).alias("__fewer"),
     )
-    pick = F.struct(F.col("created_at").isNull().alias("n"), "created_at", "prefix")
+    # Earliest non-NULL time first; among equal times the row with the most
+    # recorded attributes, so a copy that lost its attributes never wins.
+    pick = F.struct(F.col("created_at").isNull().alias("n"), "created_at", "prefix", "__fewer")
     return typed.groupBy("run_name", "chapter", "entity_id").agg(
         F.min_by(F.struct("prefix", "created_at", "attributes"), pick).alias("__w")
     ).select("run_name", "chapter", "entity_id", "__w.prefix", "__w.created_at", "__w.attributes")

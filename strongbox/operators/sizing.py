@@ -68,20 +68,29 @@ def step_slices(
 
 
 def per_entity_step_sizes(
-    plan: Plan, source: TableSource, keys: dict[str, DataFrame], chapters: list[Chapter] | None = None
+    plan: Plan,
+    source: TableSource,
+    keys: dict[str, DataFrame],
+    chapters: list[Chapter] | None = None,
+    per_entity: bool = True,
 ) -> DataFrame:
-    """``chapter, step, entity_id, n_rows, bytes`` for entities with at least one row."""
+    """``chapter, step, entity_id, n_rows, bytes`` for entities with at least one row.
+
+    Without ``per_entity`` the figures are totals per chapter and step (no
+    ``entity_id``), aggregated straight from the slices.
+    """
     parts = []
     for table, _, sliced in step_slices(plan, source, keys, chapters):
         data_cols = [c for c in sliced.columns if c not in ("chapter", ENTITY_ID)]
         rb = row_bytes(sliced.select(*data_cols).schema)
+        group = ["chapter", ENTITY_ID] if per_entity else ["chapter"]
         parts.append(
-            sliced.groupBy("chapter", ENTITY_ID)
+            sliced.groupBy(*group)
             .agg(F.count(F.lit(1)).cast("long").alias("n_rows"), F.sum(rb).cast("long").alias("bytes"))
             .select(
                 F.substring_index("chapter", "/", 1).alias("chapter"),
                 F.expr("substr(chapter, instr(chapter, '/') + 1)").alias("step"),
-                F.col(ENTITY_ID),
+                *([F.col(ENTITY_ID)] if per_entity else []),
                 "n_rows",
                 "bytes",
             )
@@ -134,10 +143,7 @@ def inspection_report(
         for hook in plan.active_hooks():
             expected.append((chapter.name, hook.name, "hook/partial", hook.source_table))
     labels = _labels(spark, expected, ["chapter", "step", "type", "table_name"])
-    sized = per_entity_step_sizes(plan, source, keys)
-    totals = sized.groupBy("chapter", "step").agg(
-        F.sum("n_rows").cast("long").alias("n_rows"), F.sum("bytes").cast("long").alias("bytes")
-    )
+    totals = per_entity_step_sizes(plan, source, keys, per_entity=False)
     steps = labels.join(totals, ["chapter", "step"], "left").select(
         "chapter",
         "type",

@@ -98,3 +98,32 @@ class FrameSource(TableSource):
         if self.fallback is None:
             raise KeyError(name)
         return self.fallback.table(name)
+
+
+@dataclass
+class JdbcSource(TableSource):
+    """Tables of a database read over JDBC, split into parallel range reads.
+
+    ``partitions`` maps a table name to ``(column, lower, upper, n)``: the
+    numeric or date column and bounds Spark uses to issue ``n`` range queries
+    at once. Tables without an entry are read in one query, which suits only
+    small tables. Join keys are not pushed into the database, so a caller that
+    slices by a key range should filter on it so the range reaches the query.
+    """
+
+    spark: SparkSession
+    url: str
+    properties: dict
+    schema: str | None = None
+    partitions: dict | None = None
+
+    def table(self, name: str) -> DataFrame:
+        qualified = f"{self.schema}.{name}" if self.schema else name
+        spec = (self.partitions or {}).get(name)
+        if spec is None:
+            return self.spark.read.jdbc(self.url, qualified, properties=self.properties)
+        column, lower, upper, n = spec
+        return self.spark.read.jdbc(
+            self.url, qualified, column=column, lowerBound=lower, upperBound=upper, numPartitions=n,
+            properties=self.properties,
+        )

@@ -171,3 +171,9 @@ def catalog_entities_missing_from_source(spark: SparkSession, data_dir: str) ->
     tenants = catalog.entities_missing_from_source(raw, "tenants", source.table("tenants"), "tenant_id")
     projects = catalog.entities_missing_from_source(raw, "projects", source.table("projects"), "project_id")
     return tenants.unionByName(projects)
+
+
+def archive_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per archive run: chapters, entities, entity time span, files and stored size."""
+    source = parquet_source(spark, data_dir)
+    return files.run_summary(source.table("archive_index"), source.table("archive_files"))

@@ -43,6 +43,13 @@ BATCH = "batch"
 PER_ENTITY = "per_entity"
 BUCKET = "entity_bucket"
 
+# Largest number of rows in one archive file, so a hot entity's bucket is
+# split into several files instead of one very large one.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+# Whole owned tables copied at the same time; each copy is its own Spark job.
+PARALLEL_TABLE_COPIES = 4
+
 
 class RunExists(FileExistsError):
     """The run name already has a manifest; runs are immutable."""
@@ -210,11 +217,35 @@ def write_table_slices(
     if layout == PER_ENTITY:
         out = tagged.select(F.col(ENTITY_ID), *data_cols, "chapter", "step", bucket_of(F.col(ENTITY_ID), buckets).alias(BUCKET))
         out = out.hint("rebalance", "chapter", "step", BUCKET).sortWithinPartitions("chapter", "step", BUCKET, ENTITY_ID)
-        out.write.mode("errorifexists").partitionBy("chapter", "step", BUCKET).parquet(path)
+        out.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(
+            "chapter", "step", BUCKET
+        ).parquet(path)
     else:
         out = tagged.select(*data_cols, "chapter", "step")
         out = out.hint("rebalance", "chapter", "step")
-        out.write.mode("errorifexists").partitionBy("chapter", "step").parquet(path)
+        out.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(
+            "chapter", "step"
+        ).parquet(path)
+
+
+def copy_whole_tables(
+    spark: SparkSession, source: TableSource, names: list[str], root: str, parallel: int = PARALLEL_TABLE_COPIES
+) -> dict[str, tuple[T.StructType, int]]:
+    """Copies each named table once under ``root``, a bounded number at a time.
+
+    Returns each table's schema and the rows written, read back.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def copy(name: str) -> tuple[str, T.StructType, int]:
+        whole = source.table(name)
+        whole.write.mode("errorifexists").parquet(f"{root}/{name}")
+        return name, whole.schema, spark.read.schema(whole.schema).parquet(f"{root}/{name}").count()
+
+    if not names:
+        return {}
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(names)))) as pool:
+        return {name: (schema, n) for name, schema, n in pool.map(copy, names)}
 
 
 def build_catalog(run: str, chapter: str, keys: DataFrame, attributes: dict[str, str], buckets: int) -> DataFrame:
@@ -318,12 +349,10 @@ def archive(
     if owned is not None:
         distinct_names = sorted(r["table_name"] for r in owned.select("table_name").distinct().collect())
         present = owned_exists(distinct_names) if owned_exists else set()
-        for name in distinct_names:
-            if name in present:
-                whole = source.table(name)
-                whole.write.mode("errorifexists").parquet(f"{attempt_dir}/tables/{name}")
-                schemas[name] = whole.schema
-                archived_tables[name] = spark.read.parquet(f"{attempt_dir}/tables/{name}").count()
+        copies = copy_whole_tables(spark, source, [n for n in distinct_names if n in present], f"{attempt_dir}/tables")
+        for name, (schema, n_rows) in copies.items():
+            schemas[name] = schema
+            archived_tables[name] = n_rows
 
     if layout == PER_ENTITY:
         cats = [build_catalog(run, c.name, keys[c.name], attributes, buckets) for c in plan.chapters]

@@ -293,12 +293,14 @@ def archive(
     owned_exists=None,
     verify: bool = False,
     after_slices=None,
+    fingerprint: bool = False,
 ) -> ArchiveResult:
     """Archives a plan as one run and writes its manifest last.
 
     ``owned_exists(names) -> set`` tells which owned table names exist in the
     source; those are copied whole, once each. With ``verify`` every written
-    slice is compared with its source slice before the manifest is written.
+    slice is compared with its source slice before the manifest is written
+    (by row hashes with ``fingerprint``, which keeps that shuffle small).
     ``after_slices`` is called after the slices are written, before the
     catalog and manifest.
     """
@@ -366,7 +368,7 @@ def archive(
         {"source_table": t, "schema": s.json()} for t, s in schemas.items()
     ]
     if verify:
-        verify_run(spark, info, plan, source, keys, by_table, raise_on_difference=True)
+        verify_run(spark, info, plan, source, keys, by_table, raise_on_difference=True, fingerprint=fingerprint)
 
     sizes = {}
     if by_table:
@@ -447,17 +449,20 @@ def verify_run(
     keys: dict[str, DataFrame],
     by_table: dict[str, list[tuple[str, Step]]],
     raise_on_difference: bool = False,
+    fingerprint: bool = False,
 ) -> DataFrame:
     """Per chapter and step: ``n_missing`` and ``n_extra`` between source slice and archive.
 
     Each source table is compared in one aggregation over the union of the
-    recomputed slices and the stored ones, grouped by chapter and step.
+    recomputed slices and the stored ones, grouped by chapter and step; with
+    ``fingerprint`` rows are compared by hashes (see
+    :func:`strongbox.operators.audit.multiset_difference`).
     """
     parts = []
     for table, uses in by_table.items():
         expected = source_slices(plan, source, keys, uses, table, info.layout)
         stored = read_slices(spark, info, table).select(*expected.columns)
-        diff = multiset_difference(expected, stored, by=["chapter", "step"])
+        diff = multiset_difference(expected, stored, by=["chapter", "step"], fingerprint=fingerprint)
         labels = spark.createDataFrame([(ch, st.name) for ch, st in uses], "chapter string, step string")
         parts.append(
             labels.join(diff, ["chapter", "step"], "left").select(
@@ -516,6 +521,7 @@ def archive_and_purge(
     arguments: tuple[str, ...] = (),
     owned_exists=None,
     drop_table=None,
+    fingerprint: bool = False,
 ) -> tuple[ArchiveResult, dict[str, tuple[int, int]]]:
     """Archives per entity from the working tables, verifies, then purges them.
 
@@ -524,7 +530,10 @@ def archive_and_purge(
     run's manifest exists. Returns the archive and, per table, the row counts
     before and after.
     """
-    result = archive(plan, source, root, run, PER_ENTITY, buckets, arguments, owned_exists=owned_exists, verify=True)
+    result = archive(
+        plan, source, root, run, PER_ENTITY, buckets, arguments, owned_exists=owned_exists, verify=True,
+        fingerprint=fingerprint,
+    )
     before = {t: tables[t].read().count() for t in plan_tables(plan)}
     pending = purge_remainders(plan, tables, result.keys)
     for table, path in pending.items():

@@ -36,7 +36,27 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def multiset_difference(expected: DataFrame, actual: DataFrame, by: list[str] | None = None) -> DataFrame:
+def fingerprinted(df: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus two independent 64-bit hashes of the other columns.
+
+    A per-row NULL mask is hashed too, so rows that differ only in where their
+    NULLs are (which a plain column hash skips) get different fingerprints.
+    """
+    g = groupable(df)
+    rest = [c for c in g.columns if c not in keep]
+    mask = F.concat(*[F.when(F.col(f"`{c}`").isNull(), F.lit("1")).otherwise(F.lit("0")) for c in rest]) if rest else F.lit("")
+    cols = [F.col(f"`{c}`") for c in rest] + [mask]
+    return g.select(
+        *[F.col(f"`{c}`") for c in keep],
+        F.xxhash64(*cols).alias("__h1"),
+        F.hash(*cols).cast("long").alias("__h2a"),
+        F.xxhash64(F.lit("salt"), *cols).alias("__h2b"),
+    )
+
+
+def multiset_difference(
+    expected: DataFrame, actual: DataFrame, by: list[str] | None = None, fingerprint: bool = False
+) -> DataFrame:
     """``n_missing, n_extra``: rows of ``expected`` absent from ``actual`` and the reverse.
 
     Both sides must have the same column names, order and types, else this
@@ -44,12 +64,18 @@ def multiset_difference(expected: DataFrame, actual: DataFrame, by: list[str] |
     aggregation over the union of both sides, so each side is read once. With
     ``by``, the counts are per value of those columns (which must be among
     the compared ones); otherwise there is one row.
+
+    With ``fingerprint`` the shuffle carries three 64-bit hashes per row
+    instead of the row itself, which matters when slices are terabytes; two
+    different rows are then conflated only if all three hashes collide.
     """
     if [(f.name, f.dataType) for f in expected.schema.fields] != [(f.name, f.dataType) for f in actual.schema.fields]:
         raise ValueError(
             f"schemas differ: {expected.schema.simpleString()} vs {actual.schema.simpleString()}"
         )
     by = by or []
+    if fingerprint:
+        expected, actual = fingerprinted(expected, by), fingerprinted(actual, by)
     e = groupable(expected).withColumn("__e", F.lit(1)).withColumn("__a", F.lit(0))
     a = groupable(actual).withColumn("__e", F.lit(0)).withColumn("__a", F.lit(1))
     cols = [F.col(f"`{c}`") for c in expected.columns]

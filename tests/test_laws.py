@@ -145,3 +145,13 @@ def test_date_window_bounds_are_inclusive(spark):
     assert got == [0, 1]
     assert filter_date_window(df, "t", None, None).count() == 4
     assert df.where(F.col("t").isNull()).count() == 1
+
+
+def test_fingerprint_difference_agrees_with_exact(spark):
+    a = spark.createDataFrame([(1, "a", None), (1, "a", None), (2, None, "a"), (3, "x", "y")], "k long, u string, v string")
+    b = spark.createDataFrame([(1, "a", None), (2, "a", None), (3, "x", "y"), (3, "x", "y")], "k long, u string, v string")
+    exact = multiset_difference(a, b).first().asDict()
+    hashed = multiset_difference(a, b, fingerprint=True).first().asDict()
+    assert exact == hashed == {"n_missing": 2, "n_extra": 2}
+    by_key = {r["k"]: (r["n_missing"], r["n_extra"]) for r in multiset_difference(a, b, by=["k"], fingerprint=True).collect()}
+    assert by_key == {1: (1, 0), 2: (1, 1), 3: (0, 1)}

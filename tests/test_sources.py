@@ -2,8 +2,6 @@
 
 import datetime
 
-from pyspark.sql import functions as F
-
 from strongbox.operators import archive as arch
 from strongbox.operators import files
 from strongbox.plans.plan import Chapter, Plan, Selection, Step

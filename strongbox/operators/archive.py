@@ -275,6 +275,9 @@ def written_step_sizes(spark: SparkSession, info: RunInfo, source_tables: list[s
                 F.count(F.lit(1)).cast("long").alias("n_rows"), F.coalesce(F.sum(rb), F.lit(0)).cast("long").alias("bytes")
             ).withColumn("table_name", F.lit(table))
         )
+    if not parts:
+        cols = "chapter string, step string, " + ("entity_id string, " if per_entity else "")
+        return spark.createDataFrame([], cols + "n_rows bigint, bytes bigint, table_name string")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -472,6 +475,8 @@ def verify_run(
                 F.coalesce("n_extra", F.lit(0)).cast("long").alias("n_extra"),
             )
         )
+    if not parts:
+        return spark.createDataFrame([], "chapter string, step string, n_missing bigint, n_extra bigint, ok boolean")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -143,6 +143,8 @@ def restore_selected(
         tables[table].append(rows.select(*[F.col(f"`{c}`") for c in data_cols]), label=label)
         counted = rows.groupBy(ENTITY_ID).agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
         reports.append(counted.select(F.lit(table).alias("table_name"), ENTITY_ID, "n_rows"))
+    if not reports:
+        return spark.createDataFrame([], "table_name string, entity_id string, n_rows bigint")
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)

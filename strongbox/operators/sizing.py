@@ -84,6 +84,9 @@ def per_entity_step_sizes(
                 "bytes",
             )
         )
+    if not parts:
+        cols = "chapter string, step string, " + ("entity_id bigint, " if per_entity else "")
+        return source.spark.createDataFrame([], cols + "n_rows bigint, bytes bigint")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

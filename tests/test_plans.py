@@ -57,3 +57,27 @@ def test_window_with_start_only_ends_now():
     now = datetime.datetime(2026, 7, 1, 12, 0, tzinfo=datetime.timezone.utc)
     assert resolve_window("2026-01-01", None, now) == ("2026-01-01 00:00:00", "2026-07-01 12:00:00")
     assert resolve_window(None, None, now) == (None, None)
+
+
+def test_hot_entity_is_written_by_several_tasks(spark):
+    import glob
+
+    # one owner holds 90% of the rows
+    owners = spark.createDataFrame([(i, "closed") for i in range(8)], "owner_id long, status string")
+    items = spark.range(60000).select(
+        F.col("id").alias("item_id"), F.when(F.col("id") < 54000, 0).otherwise(F.col("id") % 8).alias("owner_id")
+    )
+    plan = Plan("t", (Chapter("owners", "ns", "owners", "owner_id", (Step("items", "partial", 1, "items", "owner_id"),),
+                              Selection(where="status = 'closed'")),))
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    try:
+        result = arch.archive(plan, FrameSource({"owners": owners, "items": items}), fresh_dir(spark, "t"), "r", arch.PER_ENTITY, 4)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    hot_bucket = result.info.slice_path("items")
+    counts = {}
+    for f in glob.glob(f"{hot_bucket.replace('file:', '')}/chapter=owners/step=items/entity_bucket=*/*.parquet"):
+        counts[f.split("entity_bucket=")[1].split("/")[0]] = counts.get(f.split("entity_bucket=")[1].split("/")[0], 0) + 1
+    assert max(counts.values()) > 1
+    assert arch.read_slices(spark, result.info, "items").count() == 60000

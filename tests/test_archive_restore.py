@@ -131,3 +131,30 @@ def test_csv_round_trip_keeps_null_apart_from_empty(spark):
     export_csv(df, path)
     got = {int(r["id"]): r["s"] for r in read_csv(spark, path).collect()}
     assert got == dict(rows)
+
+
+def test_owned_tables_are_copied_once_and_recreated(spark):
+    owners = spark.createDataFrame([(1, "closed"), (2, "closed"), (3, "open")], "owner_id long, status string")
+    registry = spark.createDataFrame(
+        [(1, "t_shared"), (2, "t_shared"), (2, "t_two"), (2, None), (3, "t_three"), (1, "t_gone")],
+        "owner_id long, table_name string",
+    )
+    shared = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "k long, v string")
+    two = spark.createDataFrame([(5, [1, 2])], "k long, xs array<int>")
+    three = spark.createDataFrame([(9,)], "k long")
+    source = FrameSource({"owners": owners, "registry": registry, "t_shared": shared, "t_two": two, "t_three": three})
+    plan = Plan("t", (Chapter("owners", "ns", "owners", "owner_id", (Step("owned", "table", 1, "registry", "owner_id"),),
+                              Selection(where="status = 'closed'")),))
+    root = fresh_dir(spark, "t")
+    result = arch.archive(plan, source, f"{root}/archive", "r", arch.BATCH,
+                          owned_exists=lambda names: {n for n in names if n in {"t_shared", "t_two", "t_three"}})
+    copied = {s["source_table"]: s["n_rows"] for s in result.info.steps if s.get("kind") == "table"}
+    assert copied == {"t_shared": 3, "t_two": 1}
+    owners_of = {r["table_name"]: r["n"] for r in result.owned.groupBy("table_name").agg(F.count("*").alias("n")).collect()}
+    assert owners_of == {"t_shared": 2, "t_two": 1, "t_gone": 1}
+    restore.restore_batch(spark, result.info, {}, "r1", tables_root=f"{root}/owned")
+    for name, df in (("t_shared", shared), ("t_two", two)):
+        back = VersionedTable(spark, f"{root}/owned/{name}").read()
+        assert back.schema == df.schema
+        assert multiset_difference(df, back).first().asDict() == {"n_missing": 0, "n_extra": 0}
+    assert not VersionedTable(spark, f"{root}/owned/t_three").exists()

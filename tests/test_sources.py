@@ -45,3 +45,16 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
                               file_glob="*.parquet").awaitTermination()
     got = {r["entity_id"]: (r["n_rows"], r["last_ingested_at"]) for r in archived_log_sizes(spark, out, table_schema, "ingested_at").collect()}
     assert got == {"1": (3, base + datetime.timedelta(days=2)), "2": (3, base + datetime.timedelta(days=400))}
+
+
+def test_metastore_and_directory_checked_scan(spark):
+    import pytest
+
+    from strongbox.sources.tables import MetastoreSource, TableNotListed, scan_source
+
+    spark.createDataFrame([(1, "a")], "id long, v string").createOrReplaceTempView("things")
+    directory = spark.createDataFrame([("app", "public", "things")], "namespace string, schema_name string, table_name string")
+    got = scan_source(MetastoreSource(spark), directory, "app", "public", "things")
+    assert [tuple(r) for r in got.collect()] == [(1, "a")]
+    with pytest.raises(TableNotListed):
+        scan_source(MetastoreSource(spark), directory, "app", "Public", "things")

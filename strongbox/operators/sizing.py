@@ -7,6 +7,8 @@ costs no more than its share of the scan.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -207,9 +209,14 @@ def entity_sizes(
     )
 
 
+def hooks_only(plan: Plan) -> Plan:
+    """The plan with its chapters' own steps removed, leaving the shared hooks."""
+    return replace(plan, chapters=tuple(replace(c, steps=()) for c in plan.chapters))
+
+
 def hook_sizes_per_entity(plan: Plan, source: TableSource, keys: dict[str, DataFrame]) -> DataFrame:
     """``chapter, entity_id, n_rows, bytes`` of the plan's hooks, 0 for entities without rows."""
-    sized = per_entity_step_sizes(plan, source, keys)
+    sized = per_entity_step_sizes(hooks_only(plan), source, keys)
     hook_names = [h.name for h in plan.active_hooks()]
     sized = sized.where(F.col("step").isin(hook_names)).groupBy("chapter", ENTITY_ID).agg(
         F.sum("n_rows").alias("n_rows"), F.sum("bytes").alias("bytes")
@@ -392,6 +399,7 @@ def approx_hook_totals(
     spark = source.spark
     sampled_source = _SampledSource(source, fraction, seed)
     hooks = [h.name for h in plan.active_hooks()]
+    plan = hooks_only(plan)
     # Second moment of row bytes, per chapter, needs the rows themselves.
     moments = []
     for table, _, sliced in step_slices(plan, sampled_source, keys):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from strongbox.functions.sizes import row_bytes
 from strongbox.operators import archive as arch
 from strongbox.operators import entities, restore
+from strongbox.operators.sizing import hooks_only
 from strongbox.operators.audit import multiset_difference
 from strongbox.operators import slicing
 from strongbox.operators.slicing import ENTITY_ID
@@ -113,10 +114,6 @@ def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hooks_only(plan: Plan) -> Plan:
-    return replace(plan, chapters=tuple(replace(c, steps=()) for c in plan.chapters))
-
-
 def archive_shared_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared hooks archived in every chapter, tagged with the owning entity."""
     source, plan, root = _setup(spark, data_dir, "archive")

@@ -351,8 +351,11 @@ def archive(
             )
             owned = names if owned is None else owned.unionByName(names)
     archived_tables: dict[str, int] = {}
+    owners_by_chapter: dict[str, set[str]] = {}
     if owned is not None:
-        distinct_names = sorted(r["table_name"] for r in owned.select("table_name").distinct().collect())
+        for r in owned.select("chapter", "table_name").distinct().collect():
+            owners_by_chapter.setdefault(r["chapter"], set()).add(r["table_name"])
+        distinct_names = sorted(set().union(*owners_by_chapter.values()))
         present = owned_exists(distinct_names) if owned_exists else set()
         copies = copy_whole_tables(spark, source, [n for n in distinct_names if n in present], f"{attempt_dir}/tables")
         for name, (schema, n_rows) in copies.items():
@@ -394,6 +397,8 @@ def archive(
                          "source_table": step.source_table, "key_column": step.key_column,
                          "n_rows": n, "bytes": b, "schema": sch.json(), "n_columns": len(sch.fields)})
         for name, n in archived_tables.items():
+            if name not in owners_by_chapter.get(chapter.name, set()):
+                continue
             rows.append({**base, "step": None, "kind": "table", "position": None, "source_table": name,
                          "key_column": None, "n_rows": n, "bytes": None, "schema": schemas[name].json(),
                          "n_columns": len(schemas[name].fields)})
@@ -408,10 +413,7 @@ def archive(
 def archived_table_sizes(spark: SparkSession, info: RunInfo) -> DataFrame:
     """``table_name, n_rows, bytes`` of the whole tables a run archived, read back."""
     parts = []
-    for s in info.steps:
-        if s.get("kind") != "table":
-            continue
-        name = s["source_table"]
+    for name in sorted({s["source_table"] for s in info.steps if s.get("kind") == "table"}):
         schema = info.table_schema(name)
         stored = spark.read.schema(schema).parquet(f"{info.attempt_dir}/tables/{name}")
         parts.append(

@@ -143,9 +143,12 @@ def tables_only(plan: Plan, chapter: str) -> Plan:
 
 def owned_table_status(spark: SparkSession, result: arch.ArchiveResult) -> DataFrame:
     """``table_name, n_owners, status, n_rows`` for every owned name of a run."""
-    archived = [(s["source_table"], s["n_rows"]) for s in result.info.steps if s.get("kind") == TABLE]
+    archived = sorted({(s["source_table"], s["n_rows"]) for s in result.info.steps if s.get("kind") == TABLE})
     done = spark.createDataFrame(archived, "table_name string, n_rows long")
-    owners = result.owned.groupBy("table_name").agg(F.count(F.lit(1)).cast("long").alias("n_owners"))
+    owners = (
+        result.owned.select(ENTITY_ID, "table_name").distinct()
+        .groupBy("table_name").agg(F.count(F.lit(1)).cast("long").alias("n_owners"))
+    )
     return owners.join(done, "table_name", "left").select(
         "table_name",
         "n_owners",

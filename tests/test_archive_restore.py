@@ -158,3 +158,24 @@ def test_owned_tables_are_copied_once_and_recreated(spark):
         assert back.schema == df.schema
         assert multiset_difference(df, back).first().asDict() == {"n_missing": 0, "n_extra": 0}
     assert not VersionedTable(spark, f"{root}/owned/t_three").exists()
+
+
+def test_owned_tables_across_two_chapters_are_recorded_per_owner_chapter(spark):
+    owners = spark.createDataFrame([(1, "closed"), (2, "closed")], "owner_id long, status string")
+    groups = spark.createDataFrame([(7, "closed")], "group_id long, status string")
+    registry = spark.createDataFrame([(1, None, "t_a"), (None, 7, "t_a"), (None, 7, "t_b"), (2, None, "t_c")],
+                                     "owner_id long, group_id long, table_name string")
+    frames = {"owners": owners, "groups": groups, "registry": registry}
+    for name in ("t_a", "t_b", "t_c"):
+        frames[name] = spark.createDataFrame([(1,)], "k long")
+    closed = Selection(where="status = 'closed'")
+    plan = Plan("t", (
+        Chapter("owners", "ns", "owners", "owner_id", (Step("owned", "table", 1, "registry", "owner_id"),), closed),
+        Chapter("groups", "ns", "groups", "group_id", (Step("owned", "table", 1, "registry", "group_id"),), closed),
+    ))
+    result = arch.archive(plan, FrameSource(frames), fresh_dir(spark, "t"), "r", arch.BATCH,
+                          owned_exists=lambda names: set(names) - {"t_c"})
+    rows = sorted((s["chapter"], s["source_table"]) for s in result.info.steps if s.get("kind") == "table")
+    assert rows == [("groups", "t_a"), ("groups", "t_b"), ("owners", "t_a")]
+    sizes = {r["table_name"]: r["n_rows"] for r in arch.archived_table_sizes(spark, result.info).collect()}
+    assert sizes == {"t_a": 1, "t_b": 1}

@@ -127,3 +127,32 @@ class JdbcSource(TableSource):
             self.url, qualified, column=column, lowerBound=lower, upperBound=upper, numPartitions=n,
             properties=self.properties,
         )
+
+
+class RoutedSource(TableSource):
+    """Reads each table from the store of the namespace that lists it.
+
+    Plans name a namespace per chapter, and a namespace can live in its own
+    database or folder. ``directory`` (``namespace, table_name``) says where
+    each table lives; it is configuration-sized and read once. A name listed
+    in two routed namespaces is ambiguous and refused.
+    """
+
+    def __init__(self, directory: DataFrame, stores: dict[str, TableSource], default: TableSource | None = None):
+        self.spark = directory.sparkSession
+        self.stores = stores
+        self.default = default
+        self.home: dict[str, set[str]] = {}
+        for r in directory.select("namespace", "table_name").distinct().collect():
+            if r["namespace"] in stores:
+                self.home.setdefault(r["table_name"], set()).add(r["namespace"])
+
+    def table(self, name: str) -> DataFrame:
+        homes = self.home.get(name, set())
+        if len(homes) > 1:
+            raise LookupError(f"table {name!r} is listed in several namespaces: {sorted(homes)}")
+        if homes:
+            return self.stores[next(iter(homes))].table(name)
+        if self.default is None:
+            raise TableNotListed(f"table {name!r} is not listed in any routed namespace")
+        return self.default.table(name)

@@ -58,3 +58,21 @@ def test_metastore_and_directory_checked_scan(spark):
     assert [tuple(r) for r in got.collect()] == [(1, "a")]
     with pytest.raises(TableNotListed):
         scan_source(MetastoreSource(spark), directory, "app", "Public", "things")
+
+
+def test_routed_source_reads_each_namespace_from_its_store(spark):
+    import pytest
+
+    from strongbox.sources.tables import FrameSource, RoutedSource, TableNotListed
+
+    app = FrameSource({"tenants": spark.createDataFrame([(1,)], "tenant_id long")})
+    logs = FrameSource({"activity_log": spark.createDataFrame([(1, 1), (2, 1)], "log_id long, tenant_id long")})
+    directory = spark.createDataFrame(
+        [("app", "tenants"), ("logs", "activity_log"), ("app", "both"), ("logs", "both")], "namespace string, table_name string"
+    )
+    routed = RoutedSource(directory, {"app": app, "logs": logs})
+    assert routed.table("tenants").count() == 1 and routed.table("activity_log").count() == 2
+    with pytest.raises(LookupError):
+        routed.table("both")
+    with pytest.raises(TableNotListed):
+        routed.table("unknown")

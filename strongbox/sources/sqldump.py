@@ -68,8 +68,8 @@ def _compose(later_exit, later_last, earlier_exit, earlier_last):
 
 
 def statement_starts(lines: DataFrame) -> DataFrame:
-    """``dump_name, line_no, start, first, alone``: the state before each line and
-    the first line of the statement it belongs to."""
+    """``dump_name, line_no, start, after, first, alone``: the state before and
+    after each line and the first line of the statement it belongs to."""
     spark = lines.sparkSession
     shared_root(spark)
     fn = _line_functions(lines).checkpoint()
@@ -103,6 +103,7 @@ def statement_starts(lines: DataFrame) -> DataFrame:
         "dump_name",
         "line_no",
         F.coalesce("start", F.lit(OUT)).alias("start"),
+        "after",
         "first",
         "alone",
     )
@@ -117,6 +118,11 @@ def statements(lines: DataFrame) -> DataFrame:
     lines = lines.dropDuplicates(["dump_name", "line_no"])
     starts = statement_starts(lines)
     tagged = lines.join(starts, ["dump_name", "line_no"]).where(~((F.col("start") == OUT) & F.col("alone")))
+    # A statement counts once a line ends it outside any quote; one that never
+    # ends (an unterminated quote runs to the end of the file) yields nothing
+    # and is never gathered into one task.
+    ended = tagged.where(F.col("after") == OUT).select("dump_name", "first").distinct()
+    tagged = tagged.join(ended, ["dump_name", "first"], "left_semi")
     continued = tagged.where(F.col("start") != OUT).select("dump_name", F.col("first").alias("line_no")).distinct()
     multi_firsts = continued.withColumn("__multi", F.lit(True))
     marked = tagged.join(

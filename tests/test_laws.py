@@ -124,6 +124,8 @@ def test_dump_statements_match_sequential_split(spark):
         "line four; ');",
         "INSERT INTO public.m (member_id, project_id, user_ref, role, joined_at, note) VALUES (3, 4, 'u3', 'editor', '2024-01-02 03:04:05', NULL);",
         "COMMIT;",
+        "INSERT INTO public.m (member_id, project_id, user_ref, role, joined_at, note) VALUES (4, 5, 'u4', 'x', '2024-01-02 03:04:05', 'never closed",
+        "more text; still quoted);",
     ]
     lines = [(i + 1, t) for i, t in enumerate(text)]
     df = spark.createDataFrame([("d1", n, t) for n, t in lines], "dump_name string, line_no long, line string")

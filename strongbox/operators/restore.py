@@ -29,18 +29,26 @@ def restore_order(info: RunInfo, chapter: str | None = None) -> list[dict]:
 
 
 def union_once(slices: list[DataFrame]) -> DataFrame:
-    """Multiset union: a row held by several slices comes back as often as the
-    largest slice holds it, which is how often it occurred in the source."""
+    """Multiset union of slices of one source table.
+
+    A slice holds either every copy of a source row or none (copies share
+    their key), so a row held by several slices is kept from the first slice
+    that holds it and dropped from the later ones by a null-safe anti join on
+    all columns. The copies themselves are passed through, never counted and
+    re-created, so a row repeated a billion times is not rebuilt by one task;
+    adaptive execution splits a hot row's partition on the kept side.
+    """
     if len(slices) == 1:
         return slices[0]
     cols = slices[0].columns
-    tagged = None
-    for i, s in enumerate(slices):
-        part = s.withColumn("__slice", F.lit(i))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    counted = tagged.groupBy(*[F.col(f"`{c}`") for c in cols], "__slice").agg(F.count(F.lit(1)).alias("__n"))
-    best = counted.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.max("__n").alias("__n"))
-    return best.select(*[F.col(f"`{c}`") for c in cols], F.explode(F.array_repeat(F.lit(1), F.col("__n").cast("int"))).alias("__one")).drop("__one")
+    out = slices[0]
+    seen = slices[0]
+    for part in slices[1:]:
+        cond = [F.col(f"n.`{c}`").eqNullSafe(F.col(f"o.`{c}`")) for c in cols]
+        fresh = part.alias("n").join(seen.alias("o"), cond, "left_anti").select(*[F.col(f"n.`{c}`") for c in cols])
+        out = out.unionAll(fresh)
+        seen = seen.unionAll(part)
+    return out
 
 
 def restore_batch(

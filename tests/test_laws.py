@@ -157,3 +157,20 @@ def test_fingerprint_difference_agrees_with_exact(spark):
     assert exact == hashed == {"n_missing": 2, "n_extra": 2}
     by_key = {r["k"]: (r["n_missing"], r["n_extra"]) for r in multiset_difference(a, b, by=["k"], fingerprint=True).collect()}
     assert by_key == {1: (1, 0), 2: (1, 1), 3: (0, 1)}
+
+
+def test_entity_keys_drop_null_ids_and_keep_the_earliest_time(spark):
+    from strongbox.operators.entities import filter_attributes, select_entity_keys
+    from strongbox.plans.plan import Chapter, Selection
+    from strongbox.sources.tables import FrameSource
+
+    t = datetime.datetime
+    rows = [(1, "closed", t(2023, 5, 1)), (1, "closed", t(2023, 1, 1)), (None, "closed", t(2023, 2, 1)),
+            (2, "closed", None), (3, "Closed", t(2023, 3, 1)), (4, "closed", t(2024, 1, 1)), (5, None, t(2023, 1, 1))]
+    df = spark.createDataFrame(rows, "id long, status string, at timestamp_ntz")
+    chapter = Chapter("c", "ns", "things", "id",
+                      selection=Selection(where="status = 'closed'", time_column="at", start="2023-01-01", end="2023-12-31"))
+    got = {r["entity_id"]: r["created_at"] for r in select_entity_keys(FrameSource({"things": df}), chapter).collect()}
+    assert got == {1: t(2023, 1, 1)}
+    picked = filter_attributes(df, ["status=open", "status=closed"]).select("id").collect()
+    assert sorted(r["id"] for r in picked if r["id"] is not None) == [1, 1, 2, 4]

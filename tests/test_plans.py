@@ -81,3 +81,20 @@ def test_hot_entity_is_written_by_several_tasks(spark):
         counts[f.split("entity_bucket=")[1].split("/")[0]] = counts.get(f.split("entity_bucket=")[1].split("/")[0], 0) + 1
     assert max(counts.values()) > 1
     assert arch.read_slices(spark, result.info, "items").count() == 60000
+
+
+def test_spark_jobs_do_not_grow_with_entities(spark):
+    def jobs_for(n_entities: int) -> int:
+        owners = spark.createDataFrame([(i, "closed") for i in range(n_entities)], "owner_id long, status string")
+        items = spark.range(n_entities * 5).select(F.col("id").alias("item_id"), (F.col("id") % n_entities).alias("owner_id"))
+        plan = Plan("t", (Chapter("owners", "ns", "owners", "owner_id", (Step("items", "partial", 1, "items", "owner_id"),),
+                                  Selection(where="status = 'closed'")),), hooks=(Step("self", "hook", 1, "owners", None),))
+        group = f"count-{n_entities}"
+        spark.sparkContext.setJobGroup(group, "counting jobs")
+        try:
+            arch.archive(plan, FrameSource({"owners": owners, "items": items}), fresh_dir(spark, "t"), "r", arch.PER_ENTITY, 4)
+        finally:
+            spark.sparkContext.setJobGroup("", "")
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for(5) == jobs_for(300)

@@ -76,3 +76,19 @@ def test_routed_source_reads_each_namespace_from_its_store(spark):
         routed.table("both")
     with pytest.raises(TableNotListed):
         routed.table("unknown")
+
+
+def test_export_query_csv_round_trips_the_tenants(spark, data_root):
+    from strongbox.queries.transfer import export_query_csv
+
+    for name in ("sf0.001", "odd"):
+        folder = data_root / name
+        if not folder.exists():
+            folder = data_root.parent / name
+        got = {r["tenant_id"]: r for r in export_query_csv(spark, str(folder)).collect()}
+        src = spark.read.parquet(str(folder / "tenants.parquet")).collect()
+        assert len(got) == len({r["tenant_id"] for r in src})
+        for r in src:
+            g = got[str(r["tenant_id"])]
+            assert (g["slug"], g["display_name"], g["plan"]) == (r["slug"], r["display_name"], r["plan"])
+            assert (g["created_at"] is None) == (r["created_at"] is None)

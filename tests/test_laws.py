@@ -174,3 +174,24 @@ def test_entity_keys_drop_null_ids_and_keep_the_earliest_time(spark):
     assert got == {1: t(2023, 1, 1)}
     picked = filter_attributes(df, ["status=open", "status=closed"]).select("id").collect()
     assert sorted(r["id"] for r in picked if r["id"] is not None) == [1, 1, 2, 4]
+
+
+def test_dump_loader_matches_sequential_split_on_the_tables(spark, data_root):
+    from strongbox.queries.transfer import import_insert_statements
+
+    for name in ("sf0.001", "odd"):
+        folder = data_root / name
+        if not folder.exists():
+            folder = data_root.parent / name
+        raw = spark.read.parquet(str(folder / "dump_lines.parquet")).dropDuplicates(["dump_name", "line_no"]).collect()
+        files = {}
+        for r in sorted(raw, key=lambda r: (r["dump_name"], r["line_no"])):
+            files.setdefault(r["dump_name"], []).append((r["line_no"], r["line"]))
+        want = sorted(
+            (d, start)
+            for d, ls in files.items()
+            for start, text in python_statements(ls)
+            if text.lstrip().upper().startswith("INSERT") and "DATABASE" not in text.upper()
+        )
+        got = sorted((r["dump_name"], r["line_no"]) for r in import_insert_statements(spark, str(folder)).collect())
+        assert got == want

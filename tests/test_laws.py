@@ -195,3 +195,17 @@ def test_dump_loader_matches_sequential_split_on_the_tables(spark, data_root):
         )
         got = sorted((r["dump_name"], r["line_no"]) for r in import_insert_statements(spark, str(folder)).collect())
         assert got == want
+
+
+def test_project_descendants_match_search_on_the_tables(spark, data_root):
+    from strongbox.queries.catalog import project_descendants
+    from strongbox.queries.inspect import select_entity_keys
+
+    for name in ("sf0.001", "odd"):
+        folder = data_root / name
+        if not folder.exists():
+            folder = data_root.parent / name
+        edges = [(r["project_id"], r["parent_id"]) for r in spark.read.parquet(str(folder / "projects.parquet")).collect()]
+        roots = [r["entity_id"] for r in select_entity_keys(spark, str(folder)).where("chapter = 'projects'").collect()]
+        got = {(r["root_id"], r["project_id"]): r["depth"] for r in project_descendants(spark, str(folder)).collect()}
+        assert got == brute_descendants(edges, roots)

@@ -15,9 +15,10 @@ def descendants(nodes: DataFrame, roots: DataFrame, id_column: str, parent_colum
     The walk is a breadth-first search of joins on the child's parent: each
     round joins the new frontier with the child edges and drops pairs already
     found, so cycles and self-loops stop it and every (root, node) pair is
-    reported once at its smallest depth. Each round is checkpointed to the
-    shared checkpoint folder to keep the lineage short and survive lost
-    executors; the number of rounds is the depth of the deepest subtree.
+    reported once at its smallest depth. Each new level is checkpointed to the
+    shared checkpoint folder, so lineage stays short, lost executors cost one
+    level, and no level is ever rewritten; the number of rounds is the depth
+    of the deepest subtree.
     """
     spark = nodes.sparkSession
     shared_root(spark)
@@ -30,23 +31,30 @@ def descendants(nodes: DataFrame, roots: DataFrame, id_column: str, parent_colum
     start = roots.select(F.col("entity_id").alias("root_id")).distinct().join(
         known, F.col("root_id") == F.col("__node"), "left_semi"
     )
-    found = start.select("root_id", F.col("root_id").alias("node_id"), F.lit(0).alias("depth")).checkpoint()
-    frontier = found
+    first = start.select("root_id", F.col("root_id").alias("node_id"), F.lit(0).alias("depth")).checkpoint()
+    levels = [first]
+    frontier = first
     depth = 0
     while True:
         depth += 1
         if max_depth is not None and depth > max_depth:
             break
+        seen = levels[0].select("root_id", "node_id")
+        for level in levels[1:]:
+            seen = seen.unionAll(level.select("root_id", "node_id"))
         step = (
             frontier.join(edges, F.col("node_id") == F.col("__parent"))
             .select("root_id", F.col("__child").alias("node_id"))
             .distinct()
-            .join(found.select("root_id", "node_id"), ["root_id", "node_id"], "left_anti")
+            .join(seen, ["root_id", "node_id"], "left_anti")
             .withColumn("depth", F.lit(depth))
             .checkpoint()
         )
         if step.isEmpty():
             break
-        found = found.unionByName(step).checkpoint()
+        levels.append(step)
         frontier = step
+    found = levels[0]
+    for level in levels[1:]:
+        found = found.unionAll(level)
     return found.select("root_id", F.col("node_id").alias(id_column), F.col("depth").cast("int"))

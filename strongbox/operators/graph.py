@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strongbox.session import shared_root
 
 
-def descendants(nodes: DataFrame, roots: DataFrame, id_column: str, parent_column: str, max_depth: int | None = None) -> DataFrame:
+def descendants(nodes: DataFrame, roots: DataFrame, id_column: str, parent_column: str) -> DataFrame:
     """Every node reachable below each root through parent links, with its depth.
 
     ``roots`` has ``entity_id``. Each root is its own descendant at depth 0.
@@ -37,8 +37,6 @@ def descendants(nodes: DataFrame, roots: DataFrame, id_column: str, parent_colum
     depth = 0
     while True:
         depth += 1
-        if max_depth is not None and depth > max_depth:
-            break
         seen = levels[0].select("root_id", "node_id")
         for level in levels[1:]:
             seen = seen.unionAll(level.select("root_id", "node_id"))

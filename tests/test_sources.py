@@ -92,3 +92,25 @@ def test_export_query_csv_round_trips_the_tenants(spark, data_root):
             g = got[str(r["tenant_id"])]
             assert (g["slug"], g["display_name"], g["plan"]) == (r["slug"], r["display_name"], r["plan"])
             assert (g["created_at"] is None) == (r["created_at"] is None)
+
+
+def test_jdbc_source_reads_in_parallel_ranges(spark):
+    # an in-memory embedded Derby database: it lives inside this process and opens no port
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    from strongbox.operators import slicing
+    from strongbox.sources.tables import JdbcSource
+
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = spark.createDataFrame([(i, i % 7, None if i % 5 == 0 else f"n{i}") for i in range(200)], "ID long, OWNER long, NOTE string")
+    rows.write.jdbc(url, "APP.ITEMS", properties=props)
+    source = JdbcSource(spark, url, props, schema="APP", partitions={"ITEMS": ("ID", 0, 200, 4)})
+    items = source.table("ITEMS")
+    assert items.rdd.getNumPartitions() == 4
+    keys = spark.createDataFrame([(3,), (5,)], "entity_id long")
+    part = slicing.slice_by_keys(items, "OWNER", keys)
+    assert part.count() == rows.where(F.col("OWNER").isin(3, 5)).count()
+    assert source.table("ITEMS").where(F.col("NOTE").isNull()).count() == 40

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -19,19 +20,18 @@ def parquet_source(spark: SparkSession, data_dir: str) -> ParquetSource:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job output.
 
-    It is read from ``spark.checkpoint.dir``. Only a local session without
-    that setting gets a fresh folder of its own, which is then registered as
-    the session's checkpoint folder.
+    It is read from ``spark.checkpoint.dir``. Only a session that runs on this
+    machine alone may do without that setting: it gets a temporary folder,
+    which stays its checkpoint folder.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="strongbox-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/checkpoints")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root.rstrip("/") + "/checkpoints")
     return root.rstrip("/")
 
 

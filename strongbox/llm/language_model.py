@@ -23,7 +23,7 @@ PROBES = 3
 #: The most frequent words, whose exact counts are sent to every task; counts of all others are joined.
 FREQUENT = 200_000
 #: Distinct words a task remembers, and tokens counted at once.
-REMEMBERED, AT_ONCE = 1_000_000, 4_000_000
+REMEMBERED, AT_ONCE = 500_000, 4_000_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -114,22 +114,24 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    words = Words()
+    def counted(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        grams, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
+        for i in range(0, len(grams), 100_000):
+            part = grams[i : i + 100_000]
+            columns = [(part % np.uint64(SLICES)).astype(np.int32), part.astype(np.int64), counts[i : i + 100_000].astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["slice", "gram", "n"])
+
+    words, held, size = Words(), [], 0
     for _, texts in rows(batches):
-        for part in _batches(texts, AT_ONCE):
+        for part in _batches(texts, 100_000):
             numbers = words.number(part)
             hashes = words.hashes[numbers]
-            for grams in (pair_hashes(hashes, _before(hashes, part)), word_hashes(hashes)):
-                found, counts = np.unique(grams, return_counts=True)
-                for i in range(0, len(found), 100_000):
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array((found[i : i + 100_000] % np.uint64(SLICES)).astype(np.int32)),
-                            pa.array(found[i : i + 100_000].astype(np.int64)),
-                            pa.array(counts[i : i + 100_000].astype(np.int32)),
-                        ],
-                        ["slice", "gram", "n"],
-                    )
+            held += [pair_hashes(hashes, _before(hashes, part)), word_hashes(hashes)]
+            size += len(numbers)
+            if size >= AT_ONCE:
+                yield from counted(held)
+                held, size = [], 0
+    yield from counted(held)
 
 
 def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,7 +221,7 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
         exact, seen = np.zeros(0), np.zeros(0)
         for keys, texts in rows(batches):
             done = 0
-            for part in _batches(texts, 200_000):
+            for part in _batches(texts, 100_000):
                 numbers = words.number(part)
                 if len(seen) > len(words):
                     exact, seen = exact[:0], seen[:0]

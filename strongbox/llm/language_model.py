@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,10 +41,13 @@ def word_hashes(words: np.ndarray) -> np.ndarray:
     return _mix(words) >> np.uint64(24)
 
 
-def _place(grams: np.ndarray, level: int, probe: int) -> np.ndarray:
-    """Bit position of one probe for an n-gram's entry of a level, inside the slice of its lowest bits."""
-    base = grams % np.uint64(SLICES) * np.uint64(BITS // SLICES)
-    return base + (_mix(grams + np.uint64(level << 40)) >> np.uint64(20 * probe) & np.uint64(BITS // SLICES - 1))
+def _places(grams: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start of each n-gram's slice, by its lowest bits, and the hash from which probes take their place in it."""
+    return grams % np.uint64(SLICES) * np.uint64(BITS // SLICES), _mix(grams + np.uint64(level << 40))
+
+
+def _place(start: np.ndarray, mixed: np.ndarray, probe: int) -> np.ndarray:
+    return start + (mixed >> np.uint64(20 * probe) & np.uint64(BITS // SLICES - 1))
 
 
 def levels(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
@@ -51,30 +55,38 @@ def levels(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
     found = np.zeros(len(grams), np.int64)
     left, level = np.arange(len(grams)), 1
     while len(left) and level < 60:
+        start, mixed = _places(grams[left], level)
         for probe in range(PROBES):
-            at = _place(grams[left], level, probe)
-            left = left[bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1]
+            at = _place(start, mixed, probe)
+            hit = bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
+            left, start, mixed = left[hit], start[hit], mixed[hit]
         found[left] = level
         level += 1
     return found
 
 
 class Words(dict):
-    """Numbers the distinct words that a task has met; ``hashes`` has the hash of each."""
+    """Numbers the distinct words that a task has met; ``order`` lists them and ``hashes`` has the hash of each."""
 
     def __init__(self) -> None:
+        self.order: list[bytes] = []
         self.hashes = np.zeros(0, np.uint64)
+        self.cleared = 0
+
+    def __missing__(self, word: bytes) -> int:
+        self.order.append(word)
+        number = self[word] = len(self.order) - 1
+        return number
 
     def number(self, texts: list[list[bytes]]) -> np.ndarray:
         """The numbers of all words, with one end after each text."""
         if len(self) > REMEMBERED:
             self.clear()
-            self.hashes = self.hashes[:0]
-        known = len(self)
-        out = [self.setdefault(w, len(self)) for words in texts for w in (*words, END)]
-        new = list(self)[known:] if len(self) > known else []
+            self.order, self.hashes, self.cleared = [], self.hashes[:0], self.cleared + 1
+        out = np.fromiter(map(self.__getitem__, chain.from_iterable((*words, END) for words in texts)), np.int64)
+        new = self.order[len(self.hashes) :]
         self.hashes = np.append(self.hashes, np.array([xxhash.xxh64_intdigest(w) for w in new], np.uint64))
-        return np.array(out, np.int64)
+        return out
 
 
 def _before(hashes: np.ndarray, texts: list[list[bytes]]) -> np.ndarray:
@@ -113,20 +125,29 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield batch(counts)
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _grams(grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    columns = [(grams % np.uint64(SLICES)).astype(np.int32), grams.astype(np.int64), counts.astype(np.int64)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["slice", "gram", "n"])
+
+
+def _word_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hashes = np.array([xxhash.xxh64_intdigest(w) for w in batch.column(0).to_pylist()], np.uint64)
+        yield _grams(word_hashes(hashes), batch.column(1).to_numpy())
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         grams, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
         for i in range(0, len(grams), 100_000):
-            part = grams[i : i + 100_000]
-            columns = [(part % np.uint64(SLICES)).astype(np.int32), part.astype(np.int64), counts[i : i + 100_000].astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["slice", "gram", "n"])
+            yield _grams(grams[i : i + 100_000], counts[i : i + 100_000])
 
     words, held, size = Words(), [], 0
     for _, texts in rows(batches):
         for part in _batches(texts, 100_000):
             numbers = words.number(part)
             hashes = words.hashes[numbers]
-            held += [pair_hashes(hashes, _before(hashes, part)), word_hashes(hashes)]
+            held.append(pair_hashes(hashes, _before(hashes, part)))
             size += len(numbers)
             if size >= AT_ONCE:
                 yield from counted(held)
@@ -150,7 +171,7 @@ def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, top = batch.column(0).to_numpy().astype(np.uint64), batch.column(1).to_numpy()
         for level in range(1, int(top.max(initial=0)) + 1):
             for probe in range(PROBES):
-                at = _place(grams[top >= level], level, probe).astype(np.int64)
+                at = _place(*_places(grams[top >= level], level), probe).astype(np.int64)
                 at.sort()
                 own = at // size
                 for s, start, end in zip(*_runs(own)):
@@ -169,7 +190,7 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class Model:
     """The filter, exact counts of frequent words, the table of all counts, and totals over training tokens."""
 
-    bits: bytes
+    bits: np.ndarray
     frequent: dict[bytes, int]
     counts: DataFrame
     tokens: int
@@ -192,15 +213,17 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     counts = body.mapInArrow(_count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     counts = written(counts, "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = {bytes(r["word"]): r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()}
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    frequent = dict(zip(top["word"].to_pylist(), top["n"].to_pylist()))
 
-    grams = body.mapInArrow(_count_grams, "slice int, gram bigint, n int").repartition("slice")
-    sums = grams.groupBy("slice", "gram").agg(F.sum("n").alias("n")).where("n > 1")
+    shape = "slice int, gram bigint, n bigint"
+    grams = body.mapInArrow(_count_pairs, shape).unionAll(counts.where("n > 1").mapInArrow(_word_grams, shape))
+    sums = grams.repartition("slice").groupBy("slice", "gram").agg(F.sum("n").alias("n")).where("n > 1")
     leveled = sums.select("slice", "gram", F.floor(F.log2("n") + 1e-9).cast("int").alias("level"))
     bits = np.zeros((SLICES, BITS // SLICES // 8), np.uint8)
-    for r in leveled.sortWithinPartitions("slice").drop("slice").mapInArrow(_fill, "slice int, bits binary").toLocalIterator():
-        bits[r["slice"]] |= np.frombuffer(r["bits"], np.uint8)
-    return Model(bits.tobytes(), frequent, counts, tokens, distinct)
+    for r in leveled.sortWithinPartitions("slice").drop("slice").mapInArrow(_fill, "slice int, bits binary").collect():
+        bits[r["slice"]] = np.frombuffer(r["bits"], np.uint8)
+    return Model(bits.reshape(-1), frequent, counts, tokens, distinct)
 
 
 def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text", trust: float = 500.0) -> DataFrame:
@@ -217,15 +240,15 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
     shared_bits, shared_words, space = context.broadcast(model.bits), context.broadcast(model.frequent), model.space
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, frequent, words = np.frombuffer(shared_bits.value, np.uint8), shared_words.value, Words()
-        exact, seen = np.zeros(0), np.zeros(0)
+        bits, frequent, words = shared_bits.value, shared_words.value, Words()
+        exact, seen, cleared = np.zeros(0), np.zeros(0), 0
         for keys, texts in rows(batches):
             done = 0
             for part in _batches(texts, 100_000):
                 numbers = words.number(part)
-                if len(seen) > len(words):
-                    exact, seen = exact[:0], seen[:0]
-                new = list(words)[len(seen) :]
+                if cleared != words.cleared:
+                    exact, seen, cleared = exact[:0], seen[:0], words.cleared
+                new = words.order[len(seen) :]
                 exact = np.append(exact, [np.log10(frequent[w] + 0.1) if w in frequent else np.nan for w in new])
                 level = levels(bits, word_hashes(words.hashes[len(seen) :]))
                 seen = np.append(seen, np.where(level > 0, 1.4 * 2.0**level, 0.5))
@@ -239,7 +262,8 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
                 chance = (pairs + trust * (seen[numbers] + 0.1) / space) / (before + trust)
                 logs = exact[numbers]
                 rare = np.isnan(logs)
-                others = [[w for w in ws if w not in frequent] if n else [] for ws, n in zip(part, np.add.reduceat(rare, starts, dtype=int))]
+                ends = np.cumsum(np.add.reduceat(rare, starts, dtype=np.int32))
+                others = pa.array([words.order[n] for n in numbers[rare]], pa.binary())
                 sizes = np.diff([*starts, len(numbers)])
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -248,7 +272,7 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
                         pa.array(np.add.reduceat(~rare, starts, dtype=np.int64)),
                         pa.array(np.add.reduceat(np.where(rare, 0, logs), starts)),
                         pa.array(np.add.reduceat(np.log10(np.minimum(chance, 1)), starts)),
-                        pa.array(others, pa.list_(pa.binary())),
+                        pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), others),
                     ],
                     schema.names,
                 )

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09\x0A\x0B\x0C\x0D]+"
 #: Words in one window of the search for repeated passages; windows are built by doubling.
 WINDOW = 8
-#: Shares that the learned rules compare with thresholds.
+#: Shares that the learned rules compare with thresholds, as one count over another.
 SHARES = {
-    "symbol_share": F.try_divide("n_symbols", "word_chars"),
-    "upper_share": F.try_divide("n_upper", "word_chars"),
-    "repeat_share": F.try_divide("n_repeat_words", "n_words"),
-    "distinct_share": F.try_divide("n_distinct_words", "n_words"),
-    "word_length": F.try_divide("word_chars", "n_words"),
+    "symbol_share": ("n_symbols", "word_chars"),
+    "upper_share": ("n_upper", "word_chars"),
+    "repeat_share": ("n_repeat_words", "n_words"),
+    "distinct_share": ("n_distinct_words", "n_words"),
+    "word_length": ("word_chars", "n_words"),
 }
 #: Thresholds are taken at these quantiles of each share over the good documents.
 QUANTILES = (0.002, 0.02, 0.98, 0.998)
@@ -82,7 +82,7 @@ class Condition:
     threshold: float
 
     def column(self) -> Column:
-        value = SHARES[self.share]
+        value = F.try_divide(*SHARES[self.share])
         return F.coalesce(value > self.threshold if self.above else value < self.threshold, F.lit(False))
 
 
@@ -98,7 +98,7 @@ def cells(stats: DataFrame, labels: DataFrame, key: str, label: str) -> Cells:
     """
     known = labels.where(F.col(label).isNotNull()).select(F.col(key).alias("__key"), (F.col(label) == 0).alias("bad")).distinct()
     rows = stats.join(known, F.col(key) == F.col("__key")).select(
-        "bad", (F.pmod(F.xxhash64("__key"), F.lit(3)) != 0).alias("grow"), *(c.alias(n) for n, c in SHARES.items())
+        "bad", (F.pmod(F.xxhash64("__key"), F.lit(3)) != 0).alias("grow"), *(F.try_divide(*c).alias(n) for n, c in SHARES.items())
     )
     rows = rows.where(F.col("word_length").isNotNull())
     found = rows.where(~F.col("bad")).agg(*(F.percentile_approx(n, list(QUANTILES), 10000).alias(n) for n in SHARES)).first()

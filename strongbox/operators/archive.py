@@ -36,7 +36,7 @@ from strongbox.operators.audit import multiset_difference
 from strongbox.operators.slicing import ENTITY_ID, slice_for_chapters
 from strongbox.plans.plan import Chapter, Plan, Step
 from strongbox.sources import fs
-from strongbox.sources.store import VersionedTable
+from strongbox.sources.store import FrozenSource, VersionedTable
 from strongbox.sources.tables import TableSource
 
 BATCH = "batch"
@@ -297,6 +297,7 @@ def archive(
     verify: bool = False,
     after_slices=None,
     fingerprint: bool = False,
+    before_manifest=None,
 ) -> ArchiveResult:
     """Archives a plan as one run and writes its manifest last.
 
@@ -305,7 +306,8 @@ def archive(
     slice is compared with its source slice before the manifest is written
     (by row hashes with ``fingerprint``, which keeps that shuffle small).
     ``after_slices`` is called after the slices are written, before the
-    catalog and manifest.
+    catalog and manifest; ``before_manifest`` gets the attempt's folder and the
+    key sets once everything else is written and verified.
     """
     spark = source.spark
     root = root.rstrip("/")
@@ -405,6 +407,8 @@ def archive(
         if not steps:
             rows.append({**base, "step": None, "kind": None, "position": None, "source_table": None,
                          "key_column": None, "n_rows": None, "bytes": None, "schema": None, "n_columns": None})
+    if before_manifest is not None:
+        before_manifest(attempt_dir, keys)
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").json(f"{root}/{run}/manifest-{attempt}")
     return ArchiveResult(run_info(spark, root, run), keys, owned)
@@ -499,18 +503,17 @@ def plan_tables(plan: Plan, chapters: list[Chapter] | None = None) -> dict[str,
 
 
 def purge_remainders(
-    plan: Plan, tables: dict[str, VersionedTable], keys: dict[str, DataFrame]
+    plan: Plan, tables: dict[str, VersionedTable], keys: dict[str, DataFrame], rows: dict[str, DataFrame] | None = None
 ) -> dict[str, str]:
-    """Writes, for each table the plan slices, the rows that no chapter takes, as a new
-    (not yet visible) version. Returns the new version folders.
+    """Writes, for each table the plan slices, those of its ``rows`` (by default the current ones)
+    that no chapter takes, as a new (not yet visible) version. Returns the new version folders.
 
     All slices are defined on the unpurged table, so the order of chapters
     and steps does not matter, and a row two chapters take is removed once.
     """
     out = {}
     for table, uses in plan_tables(plan).items():
-        current = tables[table].read()
-        remainder = current
+        remainder = rows[table] if rows else tables[table].read()
         for ch, st in uses:
             k = keys[ch].select(F.col(ENTITY_ID).alias("__purge_key")).where(F.col("__purge_key").isNotNull())
             remainder = remainder.join(k, F.col(st.key_column) == F.col("__purge_key"), "left_anti")
@@ -518,6 +521,9 @@ def purge_remainders(
     return out
 
 
+PENDING = "purge.json"
+
+
 def archive_and_purge(
     plan: Plan,
     tables: dict[str, VersionedTable],
@@ -529,25 +535,48 @@ def archive_and_purge(
     owned_exists=None,
     drop_table=None,
     fingerprint: bool = False,
+    after_slices=None,
 ) -> tuple[ArchiveResult, dict[str, tuple[int, int]]]:
     """Archives per entity from the working tables, verifies, then purges them.
 
-    Nothing is removed unless every slice was written and verified. The
-    remainders are written as new versions and become visible only after the
-    run's manifest exists. Returns the archive and, per table, the row counts
-    before and after.
+    Archive and purge read the same versions of the tables, so rows appended
+    meanwhile are neither archived nor removed. Nothing is removed unless every
+    slice was written and verified: the remainders are written first, unseen,
+    then the run's manifest, and only then do they replace the versions they
+    were made from. A run that stopped after its manifest is finished by
+    running it again. Returns the archive and, per table, the row counts before
+    and after.
     """
-    result = archive(
-        plan, source, root, run, PER_ENTITY, buckets, arguments, owned_exists=owned_exists, verify=True,
-        fingerprint=fingerprint,
-    )
-    before = {t: tables[t].read().count() for t in plan_tables(plan)}
-    pending = purge_remainders(plan, tables, result.keys)
-    for table, path in pending.items():
-        tables[table].commit(path, "base", label=f"purge:{run}")
-    if drop_table is not None and result.owned is not None:
+    spark = source.spark
+    root = root.rstrip("/")
+    if run_exists(spark, root, run):
+        info = run_info(spark, root, run)
+        if not fs.exists(spark, f"{info.attempt_dir}/{PENDING}"):
+            raise RunExists(f"run {run!r} already has a manifest")
+        keys = {c.name: spark.read.parquet(f"{info.attempt_dir}/keys/{c.name}") for c in plan.chapters}
+        result = ArchiveResult(info, keys, None)
+    else:
+        frozen = {t: tables[t].snapshot() for t in plan_tables(plan)}
+        rows = {t: frame for t, (frame, _) in frozen.items()}
+
+        def prepare(attempt_dir: str, keys: dict[str, DataFrame]) -> None:
+            pending = purge_remainders(plan, tables, keys, rows)
+            plans = {
+                t: {"path": path, "through": frozen[t][1], "before": rows[t].count(), "after": spark.read.schema(rows[t].schema).parquet(path).count()}
+                for t, path in pending.items()
+            }
+            fs.write_text(spark, f"{attempt_dir}/{PENDING}", json.dumps(plans))
+
+        result = archive(
+            plan, FrozenSource(rows, source), root, run, PER_ENTITY, buckets, arguments, owned_exists=owned_exists,
+            verify=True, fingerprint=fingerprint, after_slices=after_slices, before_manifest=prepare,
+        )
+    pending = json.loads(fs.read_text(spark, f"{result.info.attempt_dir}/{PENDING}"))
+    for table, made in pending.items():
+        if made["path"].rsplit("/", 1)[1] not in {v.path.rsplit("/", 1)[1] for v in tables[table].versions()}:
+            tables[table].commit(made["path"], "base", label=f"purge:{run}", through=made["through"])
+    if drop_table is not None:
         for r in result.info.steps:
             if r.get("kind") == "table":
                 drop_table(r["source_table"])
-    after = {t: tables[t].read().count() for t in plan_tables(plan)}
-    return result, {t: (before[t], after[t]) for t in before}
+    return result, {t: (made["before"], made["after"]) for t, made in pending.items()}

@@ -379,79 +379,19 @@ __all__ = [
 ]
 
 
-def approx_hook_totals(
-    plan: Plan,
-    source: TableSource,
-    keys: dict[str, DataFrame],
-    fraction: float = 0.01,
-    max_relative_error: float = 0.01,
-    seed: int = 17,
-) -> DataFrame:
-    """Estimated rows and bytes of each chapter's hook slices, from a Bernoulli sample.
-
-    The join and aggregation run on a ``fraction`` sample of the hook tables
-    only. A chapter's estimate is kept when its estimated relative standard
-    error, for rows and for bytes, is at most ``max_relative_error``; any
-    other chapter (for example a small one) is computed exactly instead, so
-    small slices are always exact and large ones are within a few standard
-    errors. Returns ``chapter, n_rows, bytes`` as doubles.
+def hook_totals(plan: Plan, source: TableSource, keys: dict[str, DataFrame]) -> DataFrame:
+    """Rows and bytes of each chapter's hook slices, as doubles: ``chapter, n_rows, bytes``; zero where nothing is selected.
+
+    One exact pass, whatever the size: only row sizes and keys leave the scan.
     """
-    spark = source.spark
-    sampled_source = _SampledSource(source, fraction, seed)
     hooks = [h.name for h in plan.active_hooks()]
-    plan = hooks_only(plan)
-    # Second moment of row bytes, per chapter, needs the rows themselves.
-    moments = []
-    for table, _, sliced in step_slices(plan, sampled_source, keys):
-        data_cols = [c for c in sliced.columns if c not in ("chapter", ENTITY_ID)]
-        rb = row_bytes(sliced.select(*data_cols).schema)
-        moments.append(
-            sliced.where(F.substring_index("chapter", "/", -1).isin(hooks)).select(
-                F.substring_index("chapter", "/", 1).alias("chapter"), rb.cast("double").alias("b")
-            )
-        )
-    stats_df = moments[0]
-    for m in moments[1:]:
-        stats_df = stats_df.unionByName(m)
-    stats = {
-        r["chapter"]: (r["m"], r["s1"] or 0.0, r["s2"] or 0.0)
-        for r in stats_df.groupBy("chapter")
-        .agg(F.count(F.lit(1)).alias("m"), F.sum("b").alias("s1"), F.sum(F.col("b") * F.col("b")).alias("s2"))
-        .collect()
-    }
-    estimates, exact_chapters = [], []
-    for chapter in plan.chapters:
-        m, s1, s2 = stats.get(chapter.name, (0, 0.0, 0.0))
-        rse_rows = ((1 - fraction) / m) ** 0.5 if m else float("inf")
-        rse_bytes = ((1 - fraction) * s2) ** 0.5 / s1 if s1 else float("inf")
-        if max(rse_rows, rse_bytes) <= max_relative_error:
-            estimates.append((chapter.name, m / fraction, s1 / fraction))
-        else:
-            exact_chapters.append(chapter)
-    out = spark.createDataFrame(estimates, "chapter string, n_rows double, bytes double")
-    if exact_chapters:
-        exact = (
-            per_entity_step_sizes(plan, source, keys, exact_chapters)
-            .where(F.col("step").isin(hooks))
-            .groupBy("chapter")
-            .agg(F.sum("n_rows").cast("double").alias("n_rows"), F.sum("bytes").cast("double").alias("bytes"))
-        )
-        names = spark.createDataFrame([(c.name,) for c in exact_chapters], "chapter string")
-        exact = names.join(exact, "chapter", "left").select(
-            "chapter", F.coalesce("n_rows", F.lit(0.0)).alias("n_rows"), F.coalesce("bytes", F.lit(0.0)).alias("bytes")
-        )
-        out = out.unionByName(exact)
-    return out
-
-
-class _SampledSource(TableSource):
-    """Reads every table of another source through a Bernoulli sample."""
-
-    def __init__(self, source: TableSource, fraction: float, seed: int):
-        self.source = source
-        self.spark = source.spark
-        self.fraction = fraction
-        self.seed = seed
-
-    def table(self, name: str) -> DataFrame:
-        return self.source.table(name).sample(withReplacement=False, fraction=self.fraction, seed=self.seed)
+    exact = (
+        per_entity_step_sizes(hooks_only(plan), source, keys, list(plan.chapters))
+        .where(F.col("step").isin(hooks))
+        .groupBy("chapter")
+        .agg(F.sum("n_rows").cast("double").alias("n_rows"), F.sum("bytes").cast("double").alias("bytes"))
+    )
+    names = source.spark.createDataFrame([(c.name,) for c in plan.chapters], "chapter string")
+    return names.join(exact, "chapter", "left").select(
+        "chapter", F.coalesce("n_rows", F.lit(0.0)).alias("n_rows"), F.coalesce("bytes", F.lit(0.0)).alias("bytes")
+    )

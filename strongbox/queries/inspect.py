@@ -231,9 +231,9 @@ def customers_segment_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_slice_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quick estimate of each chapter's hook slice, exact where the slice is small."""
+    """How many rows and bytes each chapter's hook slice would move."""
     source, plan, keys = _retention(spark, data_dir)
-    return sizing.approx_hook_totals(plan, source, keys)
+    return sizing.hook_totals(plan, source, keys)
 
 
 # A user-written step: the step's table rows of the given ids within the date bounds.

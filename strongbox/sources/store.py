@@ -10,8 +10,10 @@ that job succeeded:
   label naming what appended them, so an interrupted restore can tell which
   appends already happened and neither loses nor repeats rows.
 
-The table's rows are the latest committed base plus every committed delta
-after it. A version without a marker is an unfinished write and is ignored.
+The table's rows are the latest committed base plus every committed delta that
+the base does not replace. A base names the last version it was made from, so
+rows appended while it was written stay. A version without a marker is an
+unfinished write and is ignored.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ class Version:
     kind: str
     label: str | None
     path: str
+    through: int = 0
 
 
 class TableExists(FileExistsError):
@@ -63,13 +66,13 @@ class VersionedTable:
             if not fs.exists(self.spark, marker):
                 continue
             meta = json.loads(fs.read_text(self.spark, marker))
-            out.append(Version(int(name[2:]), meta["kind"], meta.get("label"), path))
+            out.append(Version(int(name[2:]), meta["kind"], meta.get("label"), path, meta.get("through") or int(name[2:])))
         return sorted(out, key=lambda v: v.number)
 
     def live_versions(self) -> list[Version]:
         vs = self.versions()
-        bases = [i for i, v in enumerate(vs) if v.kind == "base"]
-        return vs[bases[-1]:] if bases else []
+        bases = [v for v in vs if v.kind == "base"]
+        return [bases[-1], *(v for v in vs if v.kind == "delta" and v.number > bases[-1].through)] if bases else []
 
     def labels(self) -> set[str]:
         return {v.label for v in self.live_versions() if v.label}
@@ -83,19 +86,30 @@ class VersionedTable:
         """The table's current rows, read with its stored schema."""
         if not self.exists():
             raise FileNotFoundError(f"no table at {self.root}")
-        schema = self.schema
-        paths = [v.path for v in self.live_versions()]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._rows(self.live_versions())
+
+    def _rows(self, versions: list[Version]) -> DataFrame:
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(v.path for v in versions))
+
+    def snapshot(self) -> tuple[DataFrame, int]:
+        """The current rows, unchanged by later appends, and the number of the last version they come from."""
+        versions = self.live_versions()
+        return self._rows(versions), max((v.number for v in versions), default=0)
 
     # -- writing -------------------------------------------------------------
     def create(self, df: DataFrame) -> Version:
-        """Creates the table from ``df``; an existing table is an error."""
+        """Creates the table from ``df``; an existing table is an error.
+
+        The schema, which makes the table exist, is written last, so a stopped
+        creation leaves no table and can be tried again.
+        """
         if self.exists():
             raise TableExists(f"table already exists at {self.root}")
+        version = self.commit(self.write(df), "base")
         fs.write_text(self.spark, f"{self.root}/{SCHEMA_FILE}", df.schema.json())
-        return self.commit(self.write(df), "base")
+        return version
 
     def write(self, df: DataFrame) -> str:
         """Writes ``df`` as a new, not yet visible version and returns its folder."""
@@ -103,9 +117,11 @@ class VersionedTable:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def commit(self, path: str, kind: str, label: str | None = None) -> Version:
-        fs.write_text(self.spark, f"{path}/{MARKER}", json.dumps({"kind": kind, "label": label}))
-        return Version(int(path.rsplit("=", 1)[1]), kind, label, path)
+    def commit(self, path: str, kind: str, label: str | None = None, through: int | None = None) -> Version:
+        """Makes a version visible; a base replaces what came up to version ``through`` (by default, before it)."""
+        number = int(path.rsplit("=", 1)[1])
+        fs.write_text(self.spark, f"{path}/{MARKER}", json.dumps({"kind": kind, "label": label, "through": through or number}))
+        return Version(number, kind, label, path, through or number)
 
     def check_schema(self, df: DataFrame) -> None:
         from strongbox.operators.audit import require_same_schema
@@ -154,3 +170,18 @@ class StoreSource:
 
     def __call__(self, name: str) -> DataFrame:
         return self.table(name)
+
+
+class FrozenSource:
+    """Given rows for some tables, and another source for the rest."""
+
+    def __init__(self, frames: dict[str, DataFrame], fallback):
+        self.frames = frames
+        self.fallback = fallback
+        self.spark = fallback.spark
+
+    def table(self, name: str) -> DataFrame:
+        return self.frames[name] if name in self.frames else self.fallback.table(name)
+
+    def __call__(self, name: str) -> DataFrame:
+        return self.table(name)

@@ -87,6 +87,69 @@ def test_failed_verification_removes_nothing(spark, monkeypatch):
     assert not arch.run_exists(spark, f"{root}/archive", "run1")
 
 
+def working(spark):
+    owners, items, plan = make(spark)
+    root = fresh_dir(spark, "t")
+    tables = {"items": VersionedTable(spark, f"{root}/items"), "owners": VersionedTable(spark, f"{root}/owners")}
+    tables["items"].create(items)
+    tables["owners"].create(owners)
+    return plan, tables, f"{root}/archive", items
+
+
+def test_rows_appended_during_a_purge_stay(spark):
+    plan, tables, root, items = working(spark)
+
+    def append(_):
+        tables["items"].append(items)
+
+    _, counts = arch.archive_and_purge(plan, tables, StoreSource(tables), root, "run1", buckets=4, after_slices=append)
+    assert counts["items"] == (6, 2)
+    assert sorted(r["item_id"] for r in tables["items"].read().collect()) == sorted([102, 103] + [r["item_id"] for r in items.collect()])
+
+
+def test_damaged_archive_is_noticed_and_nothing_removed(spark):
+    plan, tables, root, _ = working(spark)
+
+    def damage(attempt_dir):
+        slices = spark.read.parquet(f"{attempt_dir}/slices/items")
+        slices.limit(1).write.mode("append").partitionBy("chapter", "step", "entity_bucket").parquet(f"{attempt_dir}/slices/items")
+
+    with pytest.raises(arch.VerificationFailed):
+        arch.archive_and_purge(plan, tables, StoreSource(tables), root, "run1", buckets=4, after_slices=damage)
+    assert tables["items"].read().count() == len(ITEMS)
+
+
+def test_purge_stopped_after_its_manifest_is_finished_by_a_rerun(spark, monkeypatch):
+    plan, tables, root, items = working(spark)
+    commit = VersionedTable.commit
+
+    def stop(self, path, kind, label=None, through=None):
+        if label and self.root.endswith("owners"):
+            raise RuntimeError("stopped")
+        return commit(self, path, kind, label, through)
+
+    monkeypatch.setattr(VersionedTable, "commit", stop)
+    with pytest.raises(RuntimeError):
+        arch.archive_and_purge(plan, tables, StoreSource(tables), root, "run1", buckets=4)
+    monkeypatch.undo()
+    tables["owners"].append(tables["owners"].read().limit(1))
+    _, counts = arch.archive_and_purge(plan, tables, StoreSource(tables), root, "run1", buckets=4)
+    assert counts == {"items": (6, 2), "owners": (4, 1)}
+    assert (tables["items"].read().count(), tables["owners"].read().count()) == (2, 2)
+
+
+def test_stopped_table_creation_can_be_tried_again(spark, monkeypatch):
+    _, items, _ = make(spark)
+    table = VersionedTable(spark, f"{fresh_dir(spark, 't')}/items")
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "write", lambda self, df: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.create(items)
+    assert not table.exists()
+    table.create(items)
+    assert table.read().count() == len(ITEMS)
+
+
 def test_stopped_run_is_invisible_and_rerun_is_clean(spark):
     owners, items, plan = make(spark)
     source = FrameSource({"owners": owners, "items": items})

@@ -1,11 +1,11 @@
-"""Sampled and sketched estimates stay within their promised error."""
+"""Totals agree with per-entity sizes, and sketched quantiles stay within their promised error."""
 
 from strongbox.operators import entities, sizing
 from strongbox.plans.retention import retention_plan
 from strongbox.session import parquet_source
 
 
-def test_estimates_are_exact_for_small_slices_and_quantiles_close(spark, data_root):
+def test_totals_are_exact_and_quantiles_close(spark, data_root):
     source = parquet_source(spark, str(data_root / "sf0.01"))
     plan = retention_plan(source.table("plan_steps"))
     keys = entities.chapter_keys(source, list(plan.chapters))
@@ -14,13 +14,10 @@ def test_estimates_are_exact_for_small_slices_and_quantiles_close(spark, data_ro
         for r in sizing.hook_sizes_per_entity(plan, source, keys).groupBy("chapter").sum("n_rows", "bytes")
         .withColumnRenamed("sum(n_rows)", "n_rows").withColumnRenamed("sum(bytes)", "bytes").collect()
     }
-    approx = {r["chapter"]: (r["n_rows"], r["bytes"]) for r in sizing.approx_hook_totals(plan, source, keys).collect()}
+    approx = {r["chapter"]: (r["n_rows"], r["bytes"]) for r in sizing.hook_totals(plan, source, keys).collect()}
     for chapter, (n, b) in exact.items():
         an, ab = approx[chapter]
-        if n < 10_000:
-            assert (an, ab) == (float(n), float(b))
-        else:
-            assert abs(an - n) <= 0.05 * n and abs(ab - b) <= 0.05 * b
+        assert (an, ab) == (float(n), float(b))
     per_entity = sizing.entity_sizes(plan, source, keys, steps=False)
     q = {r["chapter"]: r for r in sizing.size_quantiles(per_entity).collect()}
     for chapter in q:

@@ -32,14 +32,29 @@ def written(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+#: Most documents sent to a Python worker at once. Spark's default of 10,000 suits short rows; with
+#: texts of thousands of characters it fills the memory beside the heap.
+DOCS_PER_BATCH = 500
+
+
 def with_bytes(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``key`` and the text's UTF-8 bytes (NULL: empty), ready for Arrow batches."""
+    """``key`` and the text's UTF-8 bytes (NULL: empty), ready for Arrow batches, which become small in this session."""
+    settings, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(settings.get(name)) <= DOCS_PER_BATCH:
+        settings.set(name, str(DOCS_PER_BATCH))
     return docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("__text"))
 
 
-def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
-    """Key column and texts of each batch that ``with_bytes`` made."""
+def small(batches: Iterator[pa.RecordBatch], size: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``size`` at once, so that a task copies few texts at a time."""
     for batch in batches:
+        for start in range(0, batch.num_rows, size):
+            yield batch.slice(start, size)
+
+
+def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """Key column and texts, some rows at a time, of what ``with_bytes`` made."""
+    for batch in small(batches):
         yield batch.column(0), batch.column(1).to_pylist()
 
 

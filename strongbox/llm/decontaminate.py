@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strongbox.llm.common import alnum_words, rows, with_bytes, written
+from strongbox.llm.common import alnum_words, rows, small, with_bytes, written
 
 #: Windows sent to the tasks at once (about 100 MB); a larger benchmark is joined in several such blocks.
 WINDOWS_PER_BLOCK = 500_000
@@ -66,7 +66,7 @@ def _join_block(docs: DataFrame, block: list, state: T.StructType, last: bool) -
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
-        for batch in batches:
+        for batch in small(batches):
             texts, spans, found = (batch.column(i).to_pylist() for i in (1, 2, 3))
             lengths = []
             for i, text in enumerate(texts):

@@ -66,7 +66,7 @@ def near_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
         raise ValueError("max_distance must be 0, 1 or 2")
     # Small rows that each become 65: a fixed number of parts keeps them from being merged into a few tasks.
     parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = prints.select("fingerprint").repartition(parts, "fingerprint").distinct()
+    distinct = prints.select("fingerprint").distinct().repartition(parts, "fingerprint")
     ball = (
         distinct.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(64))).alias("bit"))
         .withColumn("flip", F.expr("if(bit = 64, 0L, shiftleft(1L, bit))"))

@@ -16,16 +16,16 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from strongbox.llm.common import rows, with_bytes
+from strongbox.llm.common import rows, small, with_bytes
 
 #: How text is cut into words before byte pairs are merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A chunk of documents ends with the document that reaches so many words.
-CHUNK_WORDS = 6_000_000
+CHUNK_WORDS = 3_000_000
 #: Parts into which all words are dealt by their hash; a part is encoded by one task.
 PARTS = 256
 #: Encoded words that a task remembers; beyond that it starts anew.
-REMEMBERED = 2_000_000
+REMEMBERED = 500_000
 
 
 def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
@@ -173,7 +173,7 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> Data
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = shared.value.__getitem__
-        for batch in batches:
+        for batch in small(batches):
             found = [None if x is None else b"".join(map(of, np.frombuffer(x, "<u4").tolist())) for x in batch.column(ids).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], [*batch.schema.names, "decoded"])
 

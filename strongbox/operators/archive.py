@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +91,9 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("chapter", T.StringType()),
         T.StructField("entity_table", T.StringType()),
         T.StructField("chapter_key", T.StringType()),
+        T.StructField("condition", T.StringType()),
+        T.StructField("filters", T.ArrayType(T.StringType())),
+        T.StructField("time_column", T.StringType()),
         T.StructField("window_start", T.StringType()),
         T.StructField("window_end", T.StringType()),
         T.StructField("n_entities", T.LongType()),
@@ -157,9 +160,13 @@ def slice_storage_schema(source_schema: T.StructType, layout: str) -> T.StructTy
     return T.StructType(fields)
 
 
-def read_slices(spark: SparkSession, info: RunInfo, source_table: str) -> DataFrame:
-    """A run's stored slices of one source table, read with the stored schema."""
-    schema = slice_storage_schema(info.table_schema(source_table), info.layout)
+def read_slices(spark: SparkSession, info: RunInfo, source_table: str, source_schema: T.StructType | None = None) -> DataFrame:
+    """A run's stored slices of one source table, read with the stored schema.
+
+    A run whose chapters selected no entity stored no schema; with the table's
+    ``source_schema`` its slices then read as empty.
+    """
+    schema = slice_storage_schema(source_schema or info.table_schema(source_table), info.layout)
     path = info.slice_path(source_table)
     if not fs.exists(spark, path):
         return spark.createDataFrame([], schema)
@@ -293,7 +300,7 @@ def archive(
     buckets: int = 64,
     arguments: tuple[str, ...] | list[str] = (),
     now: datetime | None = None,
-    owned_exists=None,
+    existing: DataFrame | None = None,
     verify: bool = False,
     after_slices=None,
     fingerprint: bool = False,
@@ -301,8 +308,8 @@ def archive(
 ) -> ArchiveResult:
     """Archives a plan as one run and writes its manifest last.
 
-    ``owned_exists(names) -> set`` tells which owned table names exist in the
-    source; those are copied whole, once each. With ``verify`` every written
+    ``existing`` lists in ``table_name`` the tables that exist in the source;
+    owned ones among them are copied whole, once each. With ``verify`` every written
     slice is compared with its source slice before the manifest is written
     (by row hashes with ``fingerprint``, which keeps that shuffle small).
     ``after_slices`` is called after the slices are written, before the
@@ -322,8 +329,9 @@ def archive(
     keys: dict[str, DataFrame] = {}
     for chapter in plan.chapters:
         sel = chapter.selection
-        windows[chapter.name] = entities.resolve_window(sel.start, sel.end, now) if sel.time_column else (None, None)
-        raw = entities.select_entity_keys(source, chapter)
+        start, end = entities.resolve_window(sel.start, sel.end, now) if sel.time_column else (None, None)
+        windows[chapter.name] = start, end
+        raw = entities.select_entity_keys(source, chapter, replace(sel, start=start, end=end))
         keys[chapter.name] = materialize_keys(spark, raw, f"{attempt_dir}/keys/{chapter.name}")
     n_entities = {c: k.count() for c, k in keys.items()}
     active = [c for c in plan.chapters if n_entities[c.name] > 0]
@@ -341,7 +349,7 @@ def archive(
         after_slices(attempt_dir)
 
     owned = None
-    for chapter in active:
+    for chapter in plan.chapters:
         for step in chapter.table_steps():
             registry = source.table(step.source_table)
             k = keys[chapter.name].select(F.col(ENTITY_ID).alias("__k"))
@@ -354,12 +362,11 @@ def archive(
             owned = names if owned is None else owned.unionByName(names)
     archived_tables: dict[str, int] = {}
     owners_by_chapter: dict[str, set[str]] = {}
-    if owned is not None:
-        for r in owned.select("chapter", "table_name").distinct().collect():
+    if owned is not None and existing is not None:
+        named = owned.select("chapter", "table_name").distinct()
+        for r in named.join(existing.select("table_name"), "table_name", "left_semi").collect():
             owners_by_chapter.setdefault(r["chapter"], set()).add(r["table_name"])
-        distinct_names = sorted(set().union(*owners_by_chapter.values()))
-        present = owned_exists(distinct_names) if owned_exists else set()
-        copies = copy_whole_tables(spark, source, [n for n in distinct_names if n in present], f"{attempt_dir}/tables")
+        copies = copy_whole_tables(spark, source, sorted(set().union(*owners_by_chapter.values())), f"{attempt_dir}/tables")
         for name, (schema, n_rows) in copies.items():
             schemas[name] = schema
             archived_tables[name] = n_rows
@@ -389,7 +396,8 @@ def archive(
         base = dict(
             run=run, book=plan.book, attempt=attempt, layout=layout, buckets=buckets, created_at=created,
             attributes=attributes, chapter=chapter.name, entity_table=chapter.entity_table,
-            chapter_key=chapter.key_column, window_start=start, window_end=end, n_entities=n_entities[chapter.name],
+            chapter_key=chapter.key_column, condition=chapter.selection.where, filters=list(chapter.selection.attributes),
+            time_column=chapter.selection.time_column, window_start=start, window_end=end, n_entities=n_entities[chapter.name],
         )
         steps = plan.slice_steps(chapter) if chapter in active else []
         for step in steps:
@@ -470,7 +478,7 @@ def verify_run(
     parts = []
     for table, uses in by_table.items():
         expected = source_slices(plan, source, keys, uses, table, info.layout)
-        stored = read_slices(spark, info, table).select(*expected.columns)
+        stored = read_slices(spark, info, table, source.table(table).schema).select(*expected.columns)
         diff = multiset_difference(expected, stored, by=["chapter", "step"], fingerprint=fingerprint)
         labels = spark.createDataFrame([(ch, st.name) for ch, st in uses], "chapter string, step string")
         parts.append(
@@ -532,7 +540,7 @@ def archive_and_purge(
     run: str,
     buckets: int = 64,
     arguments: tuple[str, ...] = (),
-    owned_exists=None,
+    existing: DataFrame | None = None,
     drop_table=None,
     fingerprint: bool = False,
     after_slices=None,
@@ -568,7 +576,7 @@ def archive_and_purge(
             fs.write_text(spark, f"{attempt_dir}/{PENDING}", json.dumps(plans))
 
         result = archive(
-            plan, FrozenSource(rows, source), root, run, PER_ENTITY, buckets, arguments, owned_exists=owned_exists,
+            plan, FrozenSource(rows, source), root, run, PER_ENTITY, buckets, arguments, existing=existing,
             verify=True, fingerprint=fingerprint, after_slices=after_slices, before_manifest=prepare,
         )
     pending = json.loads(fs.read_text(spark, f"{result.info.attempt_dir}/{PENDING}"))

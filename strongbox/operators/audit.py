@@ -36,16 +36,23 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
     )
 
 
+def _flagged(c: Column, dtype: T.DataType) -> Column:
+    """The value beside a NULL flag, at every depth, and with the length of arrays: hashes skip NULLs."""
+    if isinstance(dtype, T.ArrayType):
+        return F.struct(c.isNull(), F.size(c), F.transform(c, lambda x: _flagged(x, dtype.elementType)))
+    if isinstance(dtype, T.StructType):
+        return F.struct(c.isNull(), *[_flagged(c.getField(f.name), f.dataType) for f in dtype.fields])
+    return F.struct(c.isNull(), c)
+
+
 def fingerprinted(df: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep`` columns plus two independent 64-bit hashes of the other columns.
+    """``keep`` columns plus three hashes of the other columns.
 
-    A per-row NULL mask is hashed too, so rows that differ only in where their
-    NULLs are (which a plain column hash skips) get different fingerprints.
+    Rows that differ only in where their NULLs are, also inside structs and
+    arrays, get different fingerprints.
     """
     g = groupable(df)
-    rest = [c for c in g.columns if c not in keep]
-    mask = F.concat(*[F.when(F.col(f"`{c}`").isNull(), F.lit("1")).otherwise(F.lit("0")) for c in rest]) if rest else F.lit("")
-    cols = [F.col(f"`{c}`") for c in rest] + [mask]
+    cols = [_flagged(F.col(f"`{f.name}`"), f.dataType) for f in g.schema.fields if f.name not in keep]
     return g.select(
         *[F.col(f"`{c}`") for c in keep],
         F.xxhash64(*cols).alias("__h1"),
@@ -57,7 +64,14 @@ def fingerprinted(df: DataFrame, keep: list[str]) -> DataFrame:
 def multiset_difference(
     expected: DataFrame, actual: DataFrame, by: list[str] | None = None, fingerprint: bool = False
 ) -> DataFrame:
-    """``n_missing, n_extra``: rows of ``expected`` absent from ``actual`` and the reverse.
+    """``n_missing, n_extra``: rows of ``expected`` absent from ``actual`` and the reverse; see :func:`multiset_counts`."""
+    return multiset_counts(expected, actual, by, fingerprint).drop("n_expected", "n_actual")
+
+
+def multiset_counts(
+    expected: DataFrame, actual: DataFrame, by: list[str] | None = None, fingerprint: bool = False
+) -> DataFrame:
+    """``n_expected, n_actual`` rows, and ``n_missing, n_extra``: those that only one side holds.
 
     Both sides must have the same column names, order and types, else this
     raises. Counts respect multiplicity and NULL equals NULL. It is one
@@ -82,6 +96,8 @@ def multiset_difference(
     per_row = e.unionByName(a).groupBy(*cols).agg(F.sum("__e").alias("__ne"), F.sum("__a").alias("__na"))
     grouped = per_row.groupBy(*by) if by else per_row
     return grouped.agg(
+        F.coalesce(F.sum("__ne"), F.lit(0)).cast("long").alias("n_expected"),
+        F.coalesce(F.sum("__na"), F.lit(0)).cast("long").alias("n_actual"),
         F.coalesce(F.sum(F.greatest(F.col("__ne") - F.col("__na"), F.lit(0))), F.lit(0)).cast("long").alias("n_missing"),
         F.coalesce(F.sum(F.greatest(F.col("__na") - F.col("__ne"), F.lit(0))), F.lit(0)).cast("long").alias("n_extra"),
     )

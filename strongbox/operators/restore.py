@@ -11,6 +11,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strongbox.operators.archive import BUCKET, PER_ENTITY, RunInfo, read_catalog, read_slices
 from strongbox.operators.catalog import date_condition, ids_frame
@@ -28,26 +29,23 @@ def restore_order(info: RunInfo, chapter: str | None = None) -> list[dict]:
     return hooks + partial
 
 
-def union_once(slices: list[DataFrame]) -> DataFrame:
-    """Multiset union of slices of one source table.
+def archived_once(spark: SparkSession, info: RunInfo, table: str, schema: T.StructType) -> DataFrame:
+    """A run's archived rows of one source table, each as often as the source held it.
 
-    A slice holds either every copy of a source row or none (copies share
-    their key), so a row held by several slices is kept from the first slice
-    that holds it and dropped from the later ones by a null-safe anti join on
-    all columns. The copies themselves are passed through, never counted and
-    re-created, so a row repeated a billion times is not rebuilt by one task;
-    adaptive execution splits a hot row's partition on the kept side.
+    A step archived exactly the rows whose key is among its chapter's stored
+    keys, so a later step's row is dropped when an earlier step's key says that
+    it is there already. Only keys are joined, never whole rows.
     """
-    if len(slices) == 1:
-        return slices[0]
-    cols = slices[0].columns
-    out = slices[0]
-    seen = slices[0]
-    for part in slices[1:]:
-        cond = [F.col(f"n.`{c}`").eqNullSafe(F.col(f"o.`{c}`")) for c in cols]
-        fresh = part.alias("n").join(seen.alias("o"), cond, "left_anti").select(*[F.col(f"n.`{c}`") for c in cols])
-        out = out.unionAll(fresh)
-        seen = seen.unionAll(part)
+    stored = read_slices(spark, info, table, schema)
+    steps = [s for s in restore_order(info) if s["source_table"] == table]
+    out = spark.createDataFrame([], schema)
+    for i, step in enumerate(steps):
+        rows = stored.where((F.col("chapter") == step["chapter"]) & (F.col("step") == step["step"]))
+        rows = rows.select(*[F.col(f"`{c}`") for c in schema.names])
+        for earlier in steps[:i]:
+            keys = spark.read.parquet(f"{info.attempt_dir}/keys/{earlier['chapter']}").select(F.col(ENTITY_ID).alias("__held"))
+            rows = rows.join(keys, F.col(earlier["key_column"]) == F.col("__held"), "left_anti")
+        out = out.unionAll(rows) if i else rows
     return out
 
 
@@ -76,14 +74,7 @@ def restore_batch(
         tables[table].check_schema(spark.createDataFrame([], info.table_schema(table)))
     appended = {}
     for table in targets:
-        stored = read_slices(spark, info, table)
-        data_cols = [f.name for f in info.table_schema(table).fields]
-        steps = [(s["chapter"], s["step"]) for s in order if s["source_table"] == table]
-        parts = [
-            stored.where((F.col("chapter") == ch) & (F.col("step") == st)).select(*[F.col(f"`{c}`") for c in data_cols])
-            for ch, st in steps
-        ]
-        rows = union_once(parts)
+        rows = archived_once(spark, info, table, info.table_schema(table))
         version = tables[table].append(rows, label=f"{restore_id}:{info.run}:{table}")
         appended[table] = 0 if version is None else spark.read.parquet(version.path).count()
     if tables_root is not None:
@@ -132,8 +123,10 @@ def restore_selected(
     ``selected`` has ``id`` and ``entity_bucket`` (from :func:`select_entities`).
     Slices are read with filters on chapter, step and bucket, so only the
     selected entities' bucket folders are listed and Parquet statistics on
-    the sorted ``entity_id`` skip the rest. Returns ``table_name, entity_id,
-    n_rows`` of what was appended.
+    the sorted ``entity_id`` skip the rest. A repeated call with the same
+    ``restore_id`` and entities appends only what is missing; other entities
+    are another restore. Returns ``table_name, entity_id, n_rows`` of what was
+    appended.
     """
     if info.layout != PER_ENTITY:
         raise ValueError("selective restore needs a per-entity archive")
@@ -141,13 +134,14 @@ def restore_selected(
     for s in order:
         tables[s["source_table"]].check_schema(spark.createDataFrame([], info.table_schema(s["source_table"])))
     wanted = selected.select(F.col("id").alias("__sid"), F.col(BUCKET).alias("__sb")).distinct()
+    chosen = wanted.agg(F.count("*"), F.bit_xor(F.xxhash64("__sid"))).first()
     reports = []
     for s in order:
         table = s["source_table"]
         data_cols = [f.name for f in info.table_schema(table).fields]
         stored = read_slices(spark, info, table).where((F.col("chapter") == chapter) & (F.col("step") == s["step"]))
         rows = stored.join(wanted, (F.col(ENTITY_ID) == F.col("__sid")) & (F.col(BUCKET) == F.col("__sb")), "left_semi")
-        label = f"{restore_id}:{info.run}:{chapter}:{s['step']}"
+        label = f"{restore_id}:{info.run}:{chapter}:{s['step']}:{chosen[0]}:{chosen[1]}"
         tables[table].append(rows.select(*[F.col(f"`{c}`") for c in data_cols]), label=label)
         counted = rows.groupBy(ENTITY_ID).agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
         reports.append(counted.select(F.lit(table).alias("table_name"), ENTITY_ID, "n_rows"))
@@ -172,8 +166,8 @@ def restore_shared_once(
     Rows whose key the target already holds are not appended again. Returns
     ``row key..., chapters`` for the restored rows: how many chapters held each.
     """
-    data_cols = [f.name for f in info.table_schema(table).fields]
-    stored = read_slices(spark, info, table)
+    data_cols = target.schema.names
+    stored = read_slices(spark, info, table, target.schema)
     held = stored.groupBy(*row_key).agg(F.countDistinct("chapter").cast("int").alias("chapters"))
     one_each = stored.select(*[F.col(f"`{c}`") for c in data_cols]).dropDuplicates(row_key)
     present = target.read().select(*row_key)

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from strongbox.functions.sizes import bytes_to_gb, pretty_size, row_bytes
-from strongbox.operators.slicing import ENTITY_ID, slice_for_chapters
+from strongbox.operators.slicing import ENTITY_ID, slice_by_keys
 from strongbox.plans.plan import Chapter, Plan, Step
 from strongbox.sources.tables import TableSource
 
@@ -36,63 +36,58 @@ def _labels(spark: SparkSession, rows: list[tuple], names: list[str]) -> DataFra
     return spark.createDataFrame(rows, schema)
 
 
-def step_slices(
-    plan: Plan, source: TableSource, keys: dict[str, DataFrame], chapters: list[Chapter] | None = None
-) -> list[tuple[str, list[tuple[str, Step]], DataFrame]]:
-    """Per source table, the tagged slices of every step and hook that reads it.
+def slice_size(df: DataFrame, key_column: str, keys: DataFrame) -> DataFrame:
+    """One row ``n_rows, bytes`` of the selected entities' rows, summed by key before the join."""
+    per_key = df.groupBy(F.col(key_column).alias(ENTITY_ID)).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum(row_bytes(df.schema)).alias("bytes")
+    )
+    return slice_by_keys(per_key, ENTITY_ID, keys).agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("n_rows", "bytes"))
+    )
 
-    Returns ``(source_table, [(chapter, step)], sliced)`` where ``sliced`` has
-    ``chapter`` (here ``<chapter>/<step>``), ``entity_id`` and the table's
-    columns. A table read by several chapters or steps is scanned once.
-    """
-    chapters = chapters if chapters is not None else list(plan.chapters)
-    by_table: dict[str, list[tuple[str, Step]]] = {}
-    for chapter in chapters:
-        for step in plan.slice_steps(chapter):
-            by_table.setdefault(step.source_table, []).append((chapter.name, step))
-    out = []
-    for table, uses in by_table.items():
-        df = source.table(table)
-        targets = [(f"{ch}/{st.name}", st.key_column, keys[ch]) for ch, st in uses]
-        out.append((table, uses, slice_for_chapters(df, targets)))
+
+def chapter_owners(keys: dict[str, DataFrame]) -> DataFrame:
+    """``chapter, entity_id`` of all chapters; ids of different types become text."""
+    types = {dict(k.dtypes)[ENTITY_ID] for k in keys.values()}
+    id_type = types.pop() if len(types) == 1 else "string"
+    parts = [k.select(F.lit(name).alias("chapter"), F.col(ENTITY_ID).cast(id_type).alias(ENTITY_ID)) for name, k in keys.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
 
 
-def per_entity_step_sizes(
-    plan: Plan,
-    source: TableSource,
-    keys: dict[str, DataFrame],
-    chapters: list[Chapter] | None = None,
-    per_entity: bool = True,
-) -> DataFrame:
+def per_entity_step_sizes(plan: Plan, source: TableSource, keys: dict[str, DataFrame], per_entity: bool = True) -> DataFrame:
     """``chapter, step, entity_id, n_rows, bytes`` for entities with at least one row.
 
-    Without ``per_entity`` the figures are totals per chapter and step (no
-    ``entity_id``), aggregated straight from the slices.
+    Each source table is read once, and its rows are summed by key before they
+    meet the key sets: the shuffles carry keys and figures, and a hot entity is
+    one row per task. Without ``per_entity`` the figures are totals per chapter
+    and step (no ``entity_id``).
     """
-    parts = []
-    for table, _, sliced in step_slices(plan, source, keys, chapters):
-        data_cols = [c for c in sliced.columns if c not in ("chapter", ENTITY_ID)]
-        rb = row_bytes(sliced.select(*data_cols).schema)
-        group = ["chapter", ENTITY_ID] if per_entity else ["chapter"]
-        parts.append(
-            sliced.groupBy(*group)
-            .agg(F.count(F.lit(1)).cast("long").alias("n_rows"), F.sum(rb).cast("long").alias("bytes"))
-            .select(
-                F.substring_index("chapter", "/", 1).alias("chapter"),
-                F.expr("substr(chapter, instr(chapter, '/') + 1)").alias("step"),
-                *([F.col(ENTITY_ID)] if per_entity else []),
-                "n_rows",
-                "bytes",
-            )
+    by_table: dict[str, list[tuple[str, Step]]] = {}
+    for chapter in plan.chapters:
+        for step in plan.slice_steps(chapter):
+            by_table.setdefault(step.source_table, []).append((chapter.name, step))
+    owners = chapter_owners(keys)
+    id_type = dict(owners.dtypes)[ENTITY_ID]
+    out = source.spark.createDataFrame([], f"chapter string, step string, {ENTITY_ID} {id_type}, n_rows bigint, bytes bigint")
+    for table, uses in by_table.items():
+        df = source.table(table)
+        owned = F.array(
+            *[
+                F.struct(F.lit(ch).alias("chapter"), F.lit(st.name).alias("step"), F.col(st.key_column).try_cast(id_type).alias(ENTITY_ID))
+                for ch, st in uses
+            ]
         )
-    if not parts:
-        cols = "chapter string, step string, " + ("entity_id bigint, " if per_entity else "")
-        return source.spark.createDataFrame([], cols + "n_rows bigint, bytes bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        narrow = df.select(row_bytes(df.schema).alias("__bytes"), F.inline(owned)).where(F.col(ENTITY_ID).isNotNull())
+        out = out.unionByName(
+            narrow.groupBy("chapter", "step", ENTITY_ID).agg(F.count(F.lit(1)).alias("n_rows"), F.sum("__bytes").cast("long").alias("bytes"))
+        )
+    sized = out.join(owners, ["chapter", ENTITY_ID]).select("chapter", "step", ENTITY_ID, "n_rows", "bytes")
+    if per_entity:
+        return sized
+    return sized.groupBy("chapter", "step").agg(F.sum("n_rows").alias("n_rows"), F.sum("bytes").alias("bytes"))
 
 
 def owned_table_names(plan: Plan, source: TableSource, keys: dict[str, DataFrame], chapter: Chapter) -> DataFrame:
@@ -183,18 +178,8 @@ def entity_sizes(
     chapter. Without ``steps`` the figures are summed per entity.
     """
     sized = per_entity_step_sizes(plan, source, keys)
-    parts = []
-    for chapter in plan.chapters:
-        names = [s.name for s in plan.slice_steps(chapter)]
-        grid = keys[chapter.name].select(
-            F.lit(chapter.name).alias("chapter"),
-            F.col(ENTITY_ID),
-            F.explode(F.array(*[F.lit(n) for n in names])).alias("step"),
-        )
-        parts.append(grid)
-    grid = parts[0]
-    for p in parts[1:]:
-        grid = grid.unionByName(p)
+    steps_of = _labels(source.spark, [(c.name, s.name) for c in plan.chapters for s in plan.slice_steps(c)], ["chapter", "step"])
+    grid = chapter_owners(keys).join(F.broadcast(steps_of), "chapter")
     out = grid.join(sized, ["chapter", ENTITY_ID, "step"], "left").select(
         "chapter",
         ENTITY_ID,
@@ -221,11 +206,7 @@ def hook_sizes_per_entity(plan: Plan, source: TableSource, keys: dict[str, DataF
     sized = sized.where(F.col("step").isin(hook_names)).groupBy("chapter", ENTITY_ID).agg(
         F.sum("n_rows").alias("n_rows"), F.sum("bytes").alias("bytes")
     )
-    parts = [keys[c.name].select(F.lit(c.name).alias("chapter"), ENTITY_ID) for c in plan.chapters]
-    grid = parts[0]
-    for p in parts[1:]:
-        grid = grid.unionByName(p)
-    return grid.join(sized, ["chapter", ENTITY_ID], "left").select(
+    return chapter_owners(keys).join(sized, ["chapter", ENTITY_ID], "left").select(
         "chapter",
         ENTITY_ID,
         F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
@@ -364,21 +345,6 @@ def sliced_sizes(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-__all__ = [
-    "slice_stats",
-    "inspection_report",
-    "inspection_totals",
-    "entity_sizes",
-    "hook_sizes_per_entity",
-    "largest_entities",
-    "size_quantiles",
-    "table_sizes",
-    "schema_total_size",
-    "database_sizes",
-    "total_database_size",
-]
-
-
 def hook_totals(plan: Plan, source: TableSource, keys: dict[str, DataFrame]) -> DataFrame:
     """Rows and bytes of each chapter's hook slices, as doubles: ``chapter, n_rows, bytes``; zero where nothing is selected.
 
@@ -386,7 +352,7 @@ def hook_totals(plan: Plan, source: TableSource, keys: dict[str, DataFrame]) ->
     """
     hooks = [h.name for h in plan.active_hooks()]
     exact = (
-        per_entity_step_sizes(hooks_only(plan), source, keys, list(plan.chapters))
+        per_entity_step_sizes(hooks_only(plan), source, keys, per_entity=False)
         .where(F.col("step").isin(hooks))
         .groupBy("chapter")
         .agg(F.sum("n_rows").cast("double").alias("n_rows"), F.sum("bytes").cast("double").alias("bytes"))

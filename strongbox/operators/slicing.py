@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 ENTITY_ID = "entity_id"
 CHAPTER = "chapter"
@@ -115,11 +114,3 @@ def slice_through(df: DataFrame, key_column: str, links: DataFrame) -> DataFrame
     l = links.select(F.col(ENTITY_ID).alias("__owner"), F.col("child_key").alias("__child"))
     joined = df.join(l, F.col(key_column) == F.col("__child"), "inner")
     return joined.select(F.col("__owner").alias(ENTITY_ID), *[F.col(f"`{c}`") for c in df.columns])
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.sparkSession.createDataFrame([], df.schema)
-
-
-def keys_of_type(keys: DataFrame, dtype: T.DataType) -> DataFrame:
-    return keys.withColumn(ENTITY_ID, F.col(ENTITY_ID).cast(dtype))

@@ -39,7 +39,6 @@ class Step:
     key_column: str | None = None
     namespace: str | None = None
     chapter: str | None = None
-    row_key: tuple[str, ...] | None = None
 
     @property
     def enabled(self) -> bool:

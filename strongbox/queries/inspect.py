@@ -74,7 +74,7 @@ def slice_through_parent(spark: SparkSession, data_dir: str) -> DataFrame:
 def slice_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and logical bytes of the invoices slice of the selected tenants."""
     source, _, keys = _retention(spark, data_dir)
-    return sizing.slice_stats(slicing.slice_by_keys(source.table("invoices"), "tenant_id", keys["tenants"]))
+    return sizing.slice_size(source.table("invoices"), "tenant_id", keys["tenants"])
 
 
 def inspection_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from strongbox.functions.sizes import row_bytes
 from strongbox.operators import archive as arch
 from strongbox.operators import entities, restore
 from strongbox.operators.sizing import hooks_only
-from strongbox.operators.audit import multiset_difference
+from strongbox.operators.audit import multiset_counts
 from strongbox.operators import slicing
 from strongbox.operators.slicing import ENTITY_ID
 from strongbox.plans.plan import TABLE, Plan
@@ -38,19 +38,6 @@ def _setup(spark: SparkSession, data_dir: str, purpose: str):
     return source, plan, fresh_dir(spark, purpose)
 
 
-def directory_lookup(source: TableSource):
-    """``names -> set`` of the owned table names the table directory lists."""
-    directory = source.table("table_directory")
-
-    def present(names: list[str]) -> set[str]:
-        if not names:
-            return set()
-        rows = directory.where(F.col("table_name").isin(names)).select("table_name").distinct().collect()
-        return {r["table_name"] for r in rows}
-
-    return present
-
-
 def working_copies(spark: SparkSession, source: TableSource, names: list[str], root: str) -> dict[str, VersionedTable]:
     """Versioned copies of the named source tables under ``root``."""
     out = {}
@@ -119,21 +106,17 @@ def archive_shared_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     source, plan, root = _setup(spark, data_dir, "archive")
     result = arch.archive(hooks_only(plan), source, root, "retention-hooks", arch.PER_ENTITY, BUCKETS)
     info = result.info
-    parts = []
+    out = spark.createDataFrame([], "chapter string, hook string, n_rows bigint, n_entities bigint, bytes bigint")
     for hook in plan.active_hooks():
-        stored = arch.read_slices(spark, info, hook.source_table).where(F.col("step") == hook.name)
-        rb = row_bytes(info.table_schema(hook.source_table))
-        parts.append(
-            stored.groupBy("chapter", "step").agg(
-                F.count(F.lit(1)).cast("long").alias("n_rows"),
-                F.countDistinct(ENTITY_ID).cast("long").alias("n_entities"),
-                F.sum(rb).cast("long").alias("bytes"),
-            )
+        schema = source.table(hook.source_table).schema
+        stored = arch.read_slices(spark, info, hook.source_table, schema).where(F.col("step") == hook.name)
+        sizes = stored.groupBy("chapter").agg(
+            F.count(F.lit(1)).alias("n_rows"), F.countDistinct(ENTITY_ID).alias("n_entities"), F.sum(row_bytes(schema)).alias("bytes")
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("chapter", F.col("step").alias("hook"), "n_rows", "n_entities", "bytes")
+        chapters = spark.createDataFrame([(c.name, hook.name) for c in plan.chapters], "chapter string, hook string")
+        figures = (F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_rows", "n_entities", "bytes"))
+        out = out.unionByName(chapters.join(sizes, "chapter", "left").select("chapter", "hook", *figures))
+    return out
 
 
 def tables_only(plan: Plan, chapter: str) -> Plan:
@@ -162,7 +145,7 @@ def archive_entity_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     source, plan, root = _setup(spark, data_dir, "archive")
     result = arch.archive(
         tables_only(plan, "tenants"), source, root, "retention-tables", arch.PER_ENTITY, BUCKETS,
-        owned_exists=directory_lookup(source),
+        existing=source.table("table_directory"),
     )
     return owned_table_status(spark, result)
 
@@ -180,7 +163,7 @@ def _archive_and_purge(spark: SparkSession, data_dir: str, run: str):
     tables = working_copies(spark, source, names, f"{root}/tables")
     working = StoreSource(tables, source)
     result, counts = arch.archive_and_purge(
-        plan, tables, working, f"{root}/archive", run, BUCKETS, owned_exists=directory_lookup(source)
+        plan, tables, working, f"{root}/archive", run, BUCKETS, existing=source.table("table_directory"), fingerprint=True
     )
     return source, plan, tables, result, counts
 
@@ -197,27 +180,15 @@ def archive_and_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 def purge_remainder_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a purge: remainder plus archived rows (once per source occurrence) equals the source."""
     source, plan, tables, result, _ = _archive_and_purge(spark, data_dir, "retention-check")
-    info = result.info
     parts = []
-    for table, uses in arch.plan_tables(plan).items():
-        cols = [f.name for f in info.table_schema(table).fields]
-        stored = arch.read_slices(spark, info, table)
-        slices = [
-            stored.where((F.col("chapter") == ch) & (F.col("step") == st.name))
-            .select(*[F.col(f"`{c}`") for c in cols], F.col(ENTITY_ID))
-            for ch, st in uses
-        ]
-        # Per-entity slices repeat a row once per owner; drop the tag and take
-        # each step's rows as a multiset before uniting the steps.
-        archived = restore.union_once([s.drop(ENTITY_ID) for s in slices])
-        union = tables[table].read().unionAll(archived)
+    for table in arch.plan_tables(plan):
         original = source.table(table)
-        diff = multiset_difference(original, union)
+        union = tables[table].read().unionAll(restore.archived_once(spark, result.info, table, original.schema))
         parts.append(
-            diff.select(
+            multiset_counts(original, union, fingerprint=True).select(
                 F.lit(table).alias("table_name"),
-                original.agg(F.count(F.lit(1))).scalar().cast("long").alias("n_source"),
-                union.agg(F.count(F.lit(1))).scalar().cast("long").alias("n_union"),
+                F.col("n_expected").alias("n_source"),
+                F.col("n_actual").alias("n_union"),
                 (F.col("n_missing") + F.col("n_extra")).alias("n_diff"),
             )
         )
@@ -247,7 +218,7 @@ def restore_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     for t, path in pending.items():
         tables[t].commit(path, "base", label="purge")
     appended = restore.restore_batch(spark, result.info, tables, uuid.uuid4().hex[:8], f"{root}/owned")
-    rows = [(t, n, tables[t].read().count()) for t, n in appended.items()]
+    rows = [(t, appended.get(t, 0), tables[t].read().count()) for t in names]
     return spark.createDataFrame(rows, "table_name string, n_rows_restored long, n_rows_after long")
 
 

@@ -65,20 +65,19 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "quoteAll": "true",
+    "nullValue": "\u0000",
 }
 
-# On read, an unquoted empty field is NULL and a quoted empty field ("") is
-# empty text. The reader reports unquoted empty fields as ``nullValue``, so it
-# is set to a character that a written field never consists of alone (NUL).
-CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "inferSchema": "false", "nullValue": "\u0000"}
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "inferSchema": "false"}
 
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Writes ``df`` as CSV with a header line.
 
-    Fields holding quotes, commas or line breaks are quoted with quotes
-    doubled, edge spaces are kept, NULL is an empty field and empty text is
-    a quoted empty field, so the two stay apart.
+    Every field is quoted, with quotes doubled, so edge spaces, commas and line
+    breaks survive. NULL is written as the NUL character, which database texts
+    cannot hold, and so stays apart from empty text.
     """
     df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
@@ -111,7 +110,3 @@ def insert_statements(df: DataFrame, table: str, columns: list[str] | None = Non
     values = F.concat_ws(", ", *[sql_literal(F.col(c), types[c]) for c in columns])
     head = f"INSERT INTO {table} ({', '.join(columns)}) VALUES ("
     return df.select(F.concat(F.lit(head), values, F.lit(");")).alias("statement"))
-
-
-def write_insert_statements(df: DataFrame, table: str, path: str, columns: list[str] | None = None) -> None:
-    insert_statements(df, table, columns).write.mode("errorifexists").text(path)

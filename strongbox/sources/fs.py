@@ -52,10 +52,3 @@ def read_text(spark: SparkSession, path: str) -> str:
         return "\n".join(lines)
     finally:
         stream.close()
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Removes a folder this library created in the same run (staging output only)."""
-    p, fs = _path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)

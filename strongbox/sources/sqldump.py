@@ -27,7 +27,7 @@ from strongbox.session import shared_root
 OUT, IN, IN_QUOTE = 0, 1, 2
 
 # Regular expressions of the statement forms this loader understands.
-INSERT_PATTERN = r"(?s)^\s*INSERT\s+INTO\s+(\S+)\s*\(([^)]*)\)\s*VALUES\s*\((.*)\)\s*;\s*$"
+INSERT_PATTERN = r"(?is)^\s*INSERT\s+INTO\s+(\S+)\s*\(([^)]*)\)\s*VALUES\s*\((.*)\)\s*;\s*$"
 VALUE_TOKEN_PATTERN = r"('(?:[^']++|'')*+'|NULL|null|[-+]?[0-9][0-9.eE+-]*|true|false|TRUE|FALSE)"
 DATABASE_COMMAND_PATTERN = r"(?i)\b(DROP|CREATE)\s+DATABASE\b"
 
@@ -39,7 +39,7 @@ def _line_functions(lines: DataFrame) -> DataFrame:
     quotes = F.length(line) - F.length(F.replace(line, F.lit("'"), F.lit("")))
     odd = F.pmod(quotes, F.lit(2)) == 1
     semi = line.rlike(r";\s*$")
-    alone = line.startswith("--") | line.startswith("\\") | (F.trim(line) == "")
+    alone = line.startswith("--") | line.startswith("\\") | line.rlike(r"^\s*$")
     after_open = F.when(odd, F.lit(IN_QUOTE)).when(semi, F.lit(OUT)).otherwise(F.lit(IN))
     after_quote = F.when(~odd, F.lit(IN_QUOTE)).when(semi, F.lit(OUT)).otherwise(F.lit(IN))
     from_out = F.when(alone, F.lit(OUT)).otherwise(after_open)
@@ -142,30 +142,38 @@ def statements(lines: DataFrame) -> DataFrame:
     return single.unionByName(grouped)
 
 
-def _decode(token):
+def _decode(token, backslash_escapes: bool):
     quoted = token.startswith("'")
-    body = F.substring(token, F.lit(2), F.length(token) - 2)
+    body = F.replace(F.substring(token, F.lit(2), F.length(token) - 2), F.lit("''"), F.lit("'"))
+    if backslash_escapes:
+        # Doubled backslashes stand between the parts, so what is left in a part is a line break.
+        breaks = lambda p: F.replace(F.replace(p, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+        parts = F.transform(F.split(body, r"\\\\"), breaks)
+        body = F.array_join(parts, "\\")
     return (
-        F.when(token.isNull() | (F.upper(token) == "NULL"), F.lit(None).cast("string"))
-        .when(quoted, F.replace(body, F.lit("''"), F.lit("'")))
-        .otherwise(token)
+        F.when(token.isNull() | (F.upper(token) == "NULL"), F.lit(None).cast("string")).when(quoted, body).otherwise(token)
     )
 
 
-def parse_inserts(stmts: DataFrame) -> DataFrame:
+def parse_inserts(stmts: DataFrame, backslash_escapes: bool = False) -> DataFrame:
     """``dump_name, line_no, table_name, values``: INSERT statements with their values by column.
 
-    Statements that create or drop a database are skipped, and anything that
-    is not an INSERT gives no row.
+    A statement with several value lists gives one row for each; one whose
+    values do not fit its columns has NULL ``values``. Statements that create
+    or drop a database are skipped, and anything that is not an INSERT gives no
+    row. ``backslash_escapes`` reads the texts that
+    :func:`strongbox.sources.exports.insert_statements` writes.
     """
     s = F.col("statement")
     inserts = stmts.where(~s.rlike(DATABASE_COMMAND_PATTERN)).where(s.rlike(INSERT_PATTERN))
     cols = F.transform(F.split(F.regexp_extract(s, INSERT_PATTERN, 2), ","), lambda c: F.trim(c))
     tokens = F.regexp_extract_all(F.regexp_extract(s, INSERT_PATTERN, 3), F.lit(VALUE_TOKEN_PATTERN), 1)
-    values = F.transform(tokens, _decode)
+    values = F.transform(tokens, lambda t: _decode(t, backslash_escapes))
+    width, found = F.size(cols), F.size(tokens)
+    lists = F.transform(F.sequence(F.lit(1), found, width), lambda i: F.map_from_arrays(cols, F.slice(values, i, width)))
     return inserts.select(
         "dump_name",
         "line_no",
         F.regexp_extract(s, INSERT_PATTERN, 1).alias("table_name"),
-        F.when(F.size(cols) == F.size(values), F.map_from_arrays(cols, values)).alias("values"),
+        F.explode_outer(F.when((found > 0) & (found % width == 0), lists)).alias("values"),
     )

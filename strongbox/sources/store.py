@@ -146,13 +146,6 @@ class VersionedTable:
         return self.write(df)
 
 
-def copy_table(spark: SparkSession, df: DataFrame, root: str) -> VersionedTable:
-    """A working copy of ``df`` at ``root``."""
-    t = VersionedTable(spark, root)
-    t.create(df)
-    return t
-
-
 class StoreSource:
     """A table source that reads working tables first and falls back to another source."""
 

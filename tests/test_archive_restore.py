@@ -210,7 +210,7 @@ def test_owned_tables_are_copied_once_and_recreated(spark):
                               Selection(where="status = 'closed'")),))
     root = fresh_dir(spark, "t")
     result = arch.archive(plan, source, f"{root}/archive", "r", arch.BATCH,
-                          owned_exists=lambda names: {n for n in names if n in {"t_shared", "t_two", "t_three"}})
+                          existing=spark.createDataFrame([("t_shared",), ("t_two",), ("t_three",)], "table_name string"))
     copied = {s["source_table"]: s["n_rows"] for s in result.info.steps if s.get("kind") == "table"}
     assert copied == {"t_shared": 3, "t_two": 1}
     owners_of = {r["table_name"]: r["n"] for r in result.owned.groupBy("table_name").agg(F.count("*").alias("n")).collect()}
@@ -237,8 +237,44 @@ def test_owned_tables_across_two_chapters_are_recorded_per_owner_chapter(spark):
         Chapter("groups", "ns", "groups", "group_id", (Step("owned", "table", 1, "registry", "group_id"),), closed),
     ))
     result = arch.archive(plan, FrameSource(frames), fresh_dir(spark, "t"), "r", arch.BATCH,
-                          owned_exists=lambda names: set(names) - {"t_c"})
+                          existing=spark.createDataFrame([("t_a",), ("t_b",)], "table_name string"))
     rows = sorted((s["chapter"], s["source_table"]) for s in result.info.steps if s.get("kind") == "table")
     assert rows == [("groups", "t_a"), ("groups", "t_b"), ("owners", "t_a")]
     sizes = {r["table_name"]: r["n_rows"] for r in arch.archived_table_sizes(spark, result.info).collect()}
     assert sizes == {"t_a": 1, "t_b": 1}
+
+
+@pytest.mark.parametrize("emptied", [("tenants",), ("tenants", "projects")], ids="-".join)
+def test_jobs_run_when_chapters_select_no_entity(spark, sf001, emptied):
+    from strongbox.queries import jobs
+
+    root = fresh_dir(spark, "no-entities")
+    for name in ("plan_steps", "tenants", "projects", "invoices", "activity_log", "table_registry", "table_directory"):
+        rows = spark.read.parquet(f"{sf001}/{name}.parquet")
+        (rows.limit(0) if name in emptied else rows).write.parquet(f"{root}/{name}.parquet")
+    hooks = {r["chapter"]: r["n_rows"] for r in jobs.archive_shared_steps(spark, root).collect()}
+    assert hooks["tenants"] == 0 and (hooks["projects"] > 0) == ("projects" not in emptied)
+    assert jobs.archive_entity_tables(spark, root).count() == 0
+    assert {r["ok"] for r in jobs.verify_archive_roundtrip(spark, root).collect()} == {True}
+    assert {r["ok"] for r in jobs.purge_remainder_check(spark, root).collect()} == {True}
+    assert jobs.restore_batch(spark, root).count() == 3
+    assert jobs.streaming_archive_log(spark, root).count() == 0
+    jobs.restore_shared_rows_once(spark, root).collect()
+
+
+def test_another_selection_under_the_same_restore_id_is_appended(spark):
+    plan, tables, root, items = working(spark)
+    result, _ = arch.archive_and_purge(plan, tables, StoreSource(tables), root, "run1", buckets=4)
+    for ids in (["1"], ["1"], ["10", "3"]):
+        restore.restore_selected(spark, result.info, "owners", tables, "same", restore.select_entities(spark, result.info, "owners", ids=ids))
+    assert multiset_difference(items, tables["items"].read()).first().asDict() == {"n_missing": 0, "n_extra": 0}
+
+
+def test_a_stopped_key_write_does_not_block_a_stream(spark):
+    from strongbox.streaming.archive_log import fixed_keys
+
+    root = fresh_dir(spark, "keys")
+    ids = spark.createDataFrame([(1,)], "entity_id long")
+    ids.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/stopped")
+    assert fixed_keys(spark, ids, root).count() == 1
+    assert fixed_keys(spark, ids.limit(0), root).count() == 1

@@ -209,3 +209,45 @@ def test_project_descendants_match_search_on_the_tables(spark, data_root):
         roots = [r["entity_id"] for r in select_entity_keys(spark, str(folder)).where("chapter = 'projects'").collect()]
         got = {(r["root_id"], r["project_id"]): r["depth"] for r in project_descendants(spark, str(folder)).collect()}
         assert got == brute_descendants(edges, roots)
+
+
+def test_fingerprints_tell_nested_nulls_apart(spark):
+    schema = "s struct<x string, y string>, a array<string>, m map<string, string>"
+    a = spark.createDataFrame([(("x", None), ["a"], {"k": None}), (None, None, None)], schema)
+    b = spark.createDataFrame([((None, "x"), ["a"], {"k": None}), ((None, None), None, None)], schema)
+    c = spark.createDataFrame([(("x", None), ["a", None], {"k": None}), (None, [], None)], schema)
+    for other, difference in ((a, 0), (b, 2), (c, 2)):
+        got = multiset_difference(a, other, fingerprint=True).first().asDict()
+        assert got == {"n_missing": difference, "n_extra": difference}
+
+
+def test_sizes_of_chapters_with_ids_of_different_types(spark):
+    from strongbox.operators.sizing import entity_sizes
+    from strongbox.plans.plan import Chapter, Plan, Step
+    from strongbox.sources.tables import FrameSource
+
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (None, "a")], "n long, t string")
+    plan = Plan("t", (Chapter("numbers", "ns", "rows", "n", (Step("own", "partial", 1, "rows", "n"),)),
+                      Chapter("texts", "ns", "rows", "t", (Step("own", "partial", 1, "rows", "t"),))))
+    ids = {"numbers": keys(spark, [1, 9]), "texts": spark.createDataFrame([("a",)], "entity_id string")}
+    got = {(r["chapter"], r["entity_id"]): (r["n_rows"], r["bytes"]) for r in entity_sizes(plan, FrameSource({"rows": rows}), ids).collect()}
+    assert got == {("numbers", "1"): (2, 18), ("numbers", "9"): (0, 0), ("texts", "a"): (3, 19)}
+
+
+def test_inserts_in_any_case_with_several_value_lists(spark):
+    # made-up dump lines for the test
+    text = ["\t", "insert into m (a, b) values (1, 'x'), (2, NULL);", "INSERT INTO m (a, b) VALUES (3);"]
+    df = spark.createDataFrame([("d", n + 1, t) for n, t in enumerate(text)], "dump_name string, line_no long, line string")
+    got = [(r["line_no"], r["values"]) for r in sqldump.parse_inserts(sqldump.statements(df)).orderBy("line_no", F.col("values")["a"]).collect()]
+    assert got == [(2, {"a": "1", "b": "x"}), (2, {"a": "2", "b": None}), (3, None)]
+
+
+def test_exported_inserts_load_back_unchanged(spark):
+    from strongbox.sources.exports import insert_statements
+
+    # made-up text values for the test
+    texts = ["plain", "", None, "it's", "two\nlines\r", "back\\slash", "not a break: \\n", "\\\n", "); INSERT", "''"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, t string")
+    lines = insert_statements(df, "m").select(F.lit("d").alias("dump_name"), F.monotonically_increasing_id().alias("line_no"), "statement")
+    got = {int(r["values"]["id"]): r["values"]["t"] for r in sqldump.parse_inserts(lines, backslash_escapes=True).collect()}
+    assert got == dict(enumerate(texts))

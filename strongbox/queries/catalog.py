@@ -114,6 +114,14 @@ def missing_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.missing_files(source.table("archive_index"), source.table("archive_files"), expected)
 
 
+def find_restore_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every archived entity, the newest run from which it can be restored completely."""
+    source = parquet_source(spark, data_dir)
+    plan = retention_plan(source.table("plan_steps"))
+    expected = files.steps_frame(spark, plan, list(plan.chapters))
+    return files.restore_points(source.table("archive_index"), source.table("archive_files"), expected)
+
+
 def orphan_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files in chapter folders that no catalog entity owns."""
     source = parquet_source(spark, data_dir)

@@ -198,6 +198,22 @@ def purge_remainder_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("ok", F.col("n_diff") == 0)
 
 
+def dangling_references_after_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purged projects that remaining projects or log rows still refer to."""
+    source, _, tables, result, _ = _archive_and_purge(spark, data_dir, "retention-references")
+    stored = arch.read_slices(spark, result.info, "projects", source.table("projects").schema)
+    purged = stored.groupBy("project_id").agg(F.array_sort(F.collect_set("chapter")).alias("chapters"))
+
+    def references(table: str, column: str, name: str) -> DataFrame:
+        rows = tables[table].read().where(F.col(column).isNotNull())
+        return rows.groupBy(F.col(column).alias("project_id")).agg(F.count(F.lit(1)).alias(name))
+
+    children = references("projects", "parent_id", "n_child_projects")
+    logged = references("activity_log", "project_id", "n_log_rows")
+    counts = children.join(logged, "project_id", "full").na.fill(0, ["n_child_projects", "n_log_rows"])
+    return counts.join(purged, "project_id").select("project_id", "n_child_projects", "n_log_rows", "chapters")
+
+
 def purge_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity log without the selected projects' rows, written as a new version of a working copy."""
     source, plan, root = _setup(spark, data_dir, "purge")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strongbox.session import fresh_dir, parquet_source
 from strongbox.sources import exports, sqldump
+from strongbox.sources.store import VersionedTable
 
 
 def export_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +40,17 @@ def export_insert_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.insert_statements(projects, "projects", ["project_id", "tenant_id", "parent_id", "name", "archived"])
 
 
+def reload_insert_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tenants exported as INSERT statements and loaded from those files into a new table."""
+    tenants = parquet_source(spark, data_dir).table("tenants")
+    work = fresh_dir(spark, "reload")
+    exports.insert_statements(tenants, "tenants", full_times=True).write.option("lineSep", "\n").text(f"{work}/dump")
+    table = VersionedTable(spark, f"{work}/tenants")
+    table.create(spark.createDataFrame([], tenants.schema))
+    table.append(sqldump.load_inserts(spark, f"{work}/dump", table.schema))
+    return table.read()
+
+
 def import_insert_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member rows parsed from the plain SQL dump files."""
     lines = parquet_source(spark, data_dir).table("dump_lines")

@@ -87,15 +87,18 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).csv(path)
 
 
-def sql_literal(c: Column, dtype: T.DataType) -> Column:
+def sql_literal(c: Column, dtype: T.DataType, full_times: bool = False) -> Column:
     """A value as it appears in an INSERT statement; NULL is the word NULL.
 
     Other values are quoted text: quotes doubled, backslashes doubled,
-    newlines and carriage returns written as backslash escapes.
+    newlines and carriage returns written as backslash escapes. With
+    ``full_times`` times always have six digits after the seconds.
     """
     text = c.cast("string")
     if isinstance(dtype, T.BooleanType):
         text = F.when(c, F.lit("true")).otherwise(F.lit("false"))
+    if isinstance(dtype, T.TimestampNTZType) and full_times:
+        text = F.rpad(F.when(text.contains("."), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
     escaped = F.replace(text, F.lit("\\"), F.lit("\\\\"))
     escaped = F.replace(escaped, F.lit("'"), F.lit("''"))
     escaped = F.replace(escaped, F.lit("\n"), F.lit("\\n"))
@@ -103,10 +106,10 @@ def sql_literal(c: Column, dtype: T.DataType) -> Column:
     return F.when(c.isNull(), F.lit("NULL")).otherwise(F.concat(F.lit("'"), escaped, F.lit("'")))
 
 
-def insert_statements(df: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
+def insert_statements(df: DataFrame, table: str, columns: list[str] | None = None, full_times: bool = False) -> DataFrame:
     """One ``INSERT INTO table (cols) VALUES (...);`` line per row of ``df``."""
     columns = columns or df.columns
     types = {f.name: f.dataType for f in df.schema.fields}
-    values = F.concat_ws(", ", *[sql_literal(F.col(c), types[c]) for c in columns])
+    values = F.concat_ws(", ", *[sql_literal(F.col(c), types[c], full_times) for c in columns])
     head = f"INSERT INTO {table} ({', '.join(columns)}) VALUES ("
     return df.select(F.concat(F.lit(head), values, F.lit(");")).alias("statement"))

@@ -19,8 +19,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strongbox.session import shared_root
 
@@ -155,17 +156,20 @@ def _decode(token, backslash_escapes: bool):
     )
 
 
-def parse_inserts(stmts: DataFrame, backslash_escapes: bool = False) -> DataFrame:
+def parse_inserts(stmts: DataFrame, backslash_escapes: bool = False, skip_database_commands: bool = True) -> DataFrame:
     """``dump_name, line_no, table_name, values``: INSERT statements with their values by column.
 
     A statement with several value lists gives one row for each; one whose
-    values do not fit its columns has NULL ``values``. Statements that create
-    or drop a database are skipped, and anything that is not an INSERT gives no
+    values do not fit its columns has NULL ``values``. Statements that speak of
+    creating or dropping a database, be it in a text, are skipped unless
+    ``skip_database_commands`` is off. Anything that is not an INSERT gives no
     row. ``backslash_escapes`` reads the texts that
     :func:`strongbox.sources.exports.insert_statements` writes.
     """
     s = F.col("statement")
-    inserts = stmts.where(~s.rlike(DATABASE_COMMAND_PATTERN)).where(s.rlike(INSERT_PATTERN))
+    inserts = stmts.where(s.rlike(INSERT_PATTERN))
+    if skip_database_commands:
+        inserts = inserts.where(~s.rlike(DATABASE_COMMAND_PATTERN))
     cols = F.transform(F.split(F.regexp_extract(s, INSERT_PATTERN, 2), ","), lambda c: F.trim(c))
     tokens = F.regexp_extract_all(F.regexp_extract(s, INSERT_PATTERN, 3), F.lit(VALUE_TOKEN_PATTERN), 1)
     values = F.transform(tokens, lambda t: _decode(t, backslash_escapes))
@@ -177,3 +181,11 @@ def parse_inserts(stmts: DataFrame, backslash_escapes: bool = False) -> DataFram
         F.regexp_extract(s, INSERT_PATTERN, 1).alias("table_name"),
         F.explode_outer(F.when((found > 0) & (found % width == 0), lists)).alias("values"),
     )
+
+
+def load_inserts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of ``schema`` (simple types only) from files with one exported INSERT statement per line."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    stmts = lines.select(F.input_file_name().alias("dump_name"), F.lit(0).alias("line_no"), F.col("value").alias("statement"))
+    parsed = parse_inserts(stmts, backslash_escapes=True, skip_database_commands=False)
+    return parsed.select(*[F.col("values")[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

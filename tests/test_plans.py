@@ -38,6 +38,20 @@ def test_selection_filters_reach_the_scan(spark, sf001):
     assert "GreaterThanOrEqual(closed_at" in text
 
 
+@pytest.mark.parametrize("query", [inspect.slice_size, inspect.shared_slice_size, inspect.inspection_report], ids=lambda q: q.__name__)
+def test_size_reports_shuffle_keys_and_figures_only(spark, sf001, query):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = query(spark, sf001)._jdf.queryExecution().executedPlan()
+        text = plan.toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    lines = text.splitlines()
+    shuffled = [lines[i + 1].rsplit("output=", 1)[-1] for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert shuffled and not any(column in line for line in shuffled for column in ("payload#", "billing#", "settings#"))
+
+
 def test_selective_restore_prunes_buckets(spark):
     owners = spark.createDataFrame([(i, "closed") for i in range(40)], "owner_id long, status string")
     items = spark.createDataFrame([(i, i % 40) for i in range(400)], "item_id long, owner_id long")

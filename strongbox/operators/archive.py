@@ -3,12 +3,14 @@
 Layout of one run under an archive root::
 
     <root>/<run>/attempts/<attempt>/keys/<chapter>/        the materialized key sets
+    <root>/<run>/attempts/<attempt>/keys/<chapter>.<step>/  owners of the rows of steps that reach them through other tables
     <root>/<run>/attempts/<attempt>/slices/<source_table>/chapter=<c>/step=<s>[/entity_bucket=<n>]/
     <root>/<run>/attempts/<attempt>/tables/<table>/         whole owned tables
+    <root>/<run>/attempts/<attempt>/owners/                 which entity owns which of those tables
     <root>/<run>/attempts/<attempt>/catalog/                one row per chapter and entity
     <root>/<run>/manifest-<attempt>/                        written last
 
-A run exists once a manifest folder holds ``_SUCCESS``. Everything an attempt
+A run exists once a manifest folder holds ``_SUCCESS``; the last one in order of names counts. Everything an attempt
 writes lives under its own folder, so a stopped attempt is invisible and a
 rerun under the same name starts clean without deleting anything. Slices of
 every chapter that read the same source table are written by one job from one
@@ -33,7 +35,7 @@ from strongbox.functions.sizes import row_bytes
 from strongbox.functions.text import entity_address, split_arguments
 from strongbox.operators import entities
 from strongbox.operators.audit import multiset_difference
-from strongbox.operators.slicing import ENTITY_ID, slice_for_chapters
+from strongbox.operators.slicing import ENTITY_ID, linked_keys, matched_keys, slice_for_chapters
 from strongbox.plans.plan import Chapter, Plan, Step
 from strongbox.sources import fs
 from strongbox.sources.store import FrozenSource, VersionedTable
@@ -76,7 +78,7 @@ def read_manifest(spark: SparkSession, root: str, run: str) -> DataFrame:
     dirs = manifest_dirs(spark, root, run)
     if not dirs:
         raise FileNotFoundError(f"run {run!r} has no manifest under {root}")
-    return spark.read.schema(MANIFEST_SCHEMA).json(dirs[0])
+    return spark.read.schema(MANIFEST_SCHEMA).json(dirs[-1])
 
 
 MANIFEST_SCHEMA = T.StructType(
@@ -89,6 +91,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("created_at", T.StringType()),
         T.StructField("attributes", T.MapType(T.StringType(), T.StringType())),
         T.StructField("chapter", T.StringType()),
+        T.StructField("namespace", T.StringType()),
         T.StructField("entity_table", T.StringType()),
         T.StructField("chapter_key", T.StringType()),
         T.StructField("condition", T.StringType()),
@@ -102,6 +105,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("position", T.IntegerType()),
         T.StructField("source_table", T.StringType()),
         T.StructField("key_column", T.StringType()),
+        T.StructField("owners", T.StringType()),
         T.StructField("n_rows", T.LongType()),
         T.StructField("bytes", T.LongType()),
         T.StructField("schema", T.StringType()),
@@ -202,6 +206,17 @@ def materialize_keys(spark: SparkSession, keys: DataFrame, path: str) -> DataFra
     return spark.read.schema(keys.schema).parquet(path)
 
 
+def step_keys(keys: dict[str, DataFrame], chapter: str, step: Step) -> DataFrame:
+    """The key set that a step's rows are matched with: its own links, or the chapter's entities."""
+    return keys[f"{chapter}.{step.name}" if step.owners else chapter]
+
+
+def stored_keys(spark: SparkSession, info: RunInfo, plan: Plan) -> dict[str, DataFrame]:
+    """The key sets that an attempt stored, by chapter and by step with owners of its own."""
+    names = [c.name for c in plan.chapters] + [f"{c.name}.{s.name}" for c in plan.chapters for s in plan.slice_steps(c) if s.owners]
+    return {n: spark.read.parquet(f"{info.attempt_dir}/keys/{n}") for n in names}
+
+
 def write_table_slices(
     spark: SparkSession,
     attempt_dir: str,
@@ -213,7 +228,7 @@ def write_table_slices(
     buckets: int,
 ) -> None:
     """Writes every chapter's and step's slice of one source table in one job."""
-    targets = [(f"{ch}\u0000{st.name}", st.key_column, keys[ch]) for ch, st in uses]
+    targets = [(f"{ch}\u0000{st.name}", st.key_column, step_keys(keys, ch, st)) for ch, st in uses]
     sliced = slice_for_chapters(df, targets, id_as_text=True)
     label = F.col("chapter")
     tagged = sliced.withColumn("step", F.substring_index(label, "\u0000", -1)).withColumn(
@@ -222,17 +237,18 @@ def write_table_slices(
     data_cols = [f"`{c}`" for c in df.columns]
     path = f"{attempt_dir}/slices/{source_table}"
     if layout == PER_ENTITY:
-        out = tagged.select(F.col(ENTITY_ID), *data_cols, "chapter", "step", bucket_of(F.col(ENTITY_ID), buckets).alias(BUCKET))
-        out = out.hint("rebalance", "chapter", "step", BUCKET).sortWithinPartitions("chapter", "step", BUCKET, ENTITY_ID)
-        out.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(
-            "chapter", "step", BUCKET
-        ).parquet(path)
+        store_slices(tagged.select(F.col(ENTITY_ID), *data_cols, "chapter", "step", bucket_of(F.col(ENTITY_ID), buckets).alias(BUCKET)), path)
     else:
-        out = tagged.select(*data_cols, "chapter", "step")
-        out = out.hint("rebalance", "chapter", "step")
-        out.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(
-            "chapter", "step"
-        ).parquet(path)
+        store_slices(tagged.select(*data_cols, "chapter", "step"), path)
+
+
+def store_slices(rows: DataFrame, path: str) -> None:
+    """Writes slices by chapter and step and, in the per-entity layout, by bucket and sorted by entity."""
+    folders = ["chapter", "step"] + ([BUCKET] if BUCKET in rows.columns else [])
+    out = rows.hint("rebalance", *folders)
+    if BUCKET in folders:
+        out = out.sortWithinPartitions(*folders, ENTITY_ID)
+    out.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*folders).parquet(path)
 
 
 def copy_whole_tables(
@@ -321,7 +337,7 @@ def archive(
     if run_exists(spark, root, run):
         raise RunExists(f"run {run!r} already has a manifest")
     attempt = uuid.uuid4().hex[:16]
-    attempt_dir = f"{root}/{run}/attempts/{attempt}"
+    attempt_dir = fs.claim(spark, f"{root}/{run}/attempts/{attempt}")
     now = now or datetime.now(timezone.utc)
     attributes = split_arguments(arguments)
 
@@ -340,6 +356,12 @@ def archive(
     for chapter in active:
         for step in plan.slice_steps(chapter):
             by_table.setdefault(step.source_table, []).append((chapter.name, step))
+    for chapter in plan.chapters:
+        for step in plan.slice_steps(chapter):
+            if step.owners:
+                name = f"{chapter.name}.{step.name}"
+                links = linked_keys(source, step.owners, keys[chapter.name])
+                keys[name] = materialize_keys(spark, links, f"{attempt_dir}/keys/{name}")
     schemas = {}
     for table, uses in by_table.items():
         df = source.table(table)
@@ -370,6 +392,13 @@ def archive(
         for name, (schema, n_rows) in copies.items():
             schemas[name] = schema
             archived_tables[name] = n_rows
+            if verify:
+                stored = spark.read.schema(schema).parquet(f"{attempt_dir}/tables/{name}")
+                differs = multiset_difference(source.table(name), stored, fingerprint=fingerprint).where("n_missing + n_extra > 0")
+                if not differs.isEmpty():
+                    raise VerificationFailed(f"the archived copy of {name} differs from the table")
+        text_ids = owned.withColumn(ENTITY_ID, F.col(ENTITY_ID).cast("string"))
+        text_ids.join(existing.select("table_name"), "table_name", "left_semi").select(*OWNED_COLUMNS).write.parquet(f"{attempt_dir}/owners")
 
     if layout == PER_ENTITY:
         cats = [build_catalog(run, c.name, keys[c.name], attributes, buckets) for c in plan.chapters]
@@ -395,7 +424,7 @@ def archive(
         start, end = windows[chapter.name]
         base = dict(
             run=run, book=plan.book, attempt=attempt, layout=layout, buckets=buckets, created_at=created,
-            attributes=attributes, chapter=chapter.name, entity_table=chapter.entity_table,
+            attributes=attributes, chapter=chapter.name, namespace=chapter.namespace, entity_table=chapter.entity_table,
             chapter_key=chapter.key_column, condition=chapter.selection.where, filters=list(chapter.selection.attributes),
             time_column=chapter.selection.time_column, window_start=start, window_end=end, n_entities=n_entities[chapter.name],
         )
@@ -404,24 +433,38 @@ def archive(
             n, b = sizes.get((chapter.name, step.name), (0, 0))
             sch = schemas[step.source_table]
             rows.append({**base, "step": step.name, "kind": step.kind, "position": step.position,
-                         "source_table": step.source_table, "key_column": step.key_column,
+                         "source_table": step.source_table, "key_column": step.key_column, "owners": step.owners,
                          "n_rows": n, "bytes": b, "schema": sch.json(), "n_columns": len(sch.fields)})
         for name, n in archived_tables.items():
             if name not in owners_by_chapter.get(chapter.name, set()):
                 continue
             rows.append({**base, "step": None, "kind": "table", "position": None, "source_table": name,
-                         "key_column": None, "n_rows": n, "bytes": None, "schema": schemas[name].json(),
+                         "key_column": None, "owners": None, "n_rows": n, "bytes": None, "schema": schemas[name].json(),
                          "n_columns": len(schemas[name].fields)})
         if not steps:
             rows.append({**base, "step": None, "kind": None, "position": None, "source_table": None,
-                         "key_column": None, "n_rows": None, "bytes": None, "schema": None, "n_columns": None})
+                         "key_column": None, "owners": None, "n_rows": None, "bytes": None, "schema": None, "n_columns": None})
     if before_manifest is not None:
         before_manifest(attempt_dir, keys)
-    manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
-    manifest.coalesce(1).write.mode("errorifexists").json(f"{root}/{run}/manifest-{attempt}")
+    write_manifest(spark, root, run, attempt, rows)
     return ArchiveResult(run_info(spark, root, run), keys, owned)
 
 
+OWNED_COLUMNS = ("chapter", ENTITY_ID, "table_name")
+
+
+def write_manifest(spark: SparkSession, root: str, run: str, attempt: str, rows: list[dict]) -> None:
+    path = fs.claim(spark, f"{root}/{run}/manifest-{attempt}")
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").json(path)
+
+
+def archived_owners(spark: SparkSession, info: RunInfo) -> DataFrame:
+    """``chapter, entity_id, table_name``: who owns the whole tables that a run archived."""
+    path = f"{info.attempt_dir}/owners"
+    schema = ", ".join(f"{c} string" for c in OWNED_COLUMNS)
+    return spark.read.schema(schema).parquet(path) if fs.exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def archived_table_sizes(spark: SparkSession, info: RunInfo) -> DataFrame:
     """``table_name, n_rows, bytes`` of the whole tables a run archived, read back."""
     parts = []
@@ -444,7 +487,7 @@ def archived_table_sizes(spark: SparkSession, info: RunInfo) -> DataFrame:
 
 def source_slices(plan: Plan, source: TableSource, keys: dict[str, DataFrame], uses: list[tuple[str, Step]], table: str, layout: str) -> DataFrame:
     """The slices of one source table as the archive should hold them, recomputed from the source."""
-    targets = [(f"{ch}\u0000{st.name}", st.key_column, keys[ch]) for ch, st in uses]
+    targets = [(f"{ch}\u0000{st.name}", st.key_column, step_keys(keys, ch, st)) for ch, st in uses]
     df = source.table(table)
     sliced = slice_for_chapters(df, targets, id_as_text=True)
     label = F.col("chapter")
@@ -523,7 +566,7 @@ def purge_remainders(
     for table, uses in plan_tables(plan).items():
         remainder = rows[table] if rows else tables[table].read()
         for ch, st in uses:
-            k = keys[ch].select(F.col(ENTITY_ID).alias("__purge_key")).where(F.col("__purge_key").isNotNull())
+            k = matched_keys(step_keys(keys, ch, st), "__purge_key")
             remainder = remainder.join(k, F.col(st.key_column) == F.col("__purge_key"), "left_anti")
         out[table] = tables[table].replace(remainder)
     return out
@@ -541,7 +584,7 @@ def archive_and_purge(
     buckets: int = 64,
     arguments: tuple[str, ...] = (),
     existing: DataFrame | None = None,
-    drop_table=None,
+    owned: dict[str, VersionedTable] | None = None,
     fingerprint: bool = False,
     after_slices=None,
 ) -> tuple[ArchiveResult, dict[str, tuple[int, int]]]:
@@ -552,7 +595,9 @@ def archive_and_purge(
     slice was written and verified: the remainders are written first, unseen,
     then the run's manifest, and only then do they replace the versions they
     were made from. A run that stopped after its manifest is finished by
-    running it again. Returns the archive and, per table, the row counts before
+    running it again. ``owned`` holds the working tables that entities may own as
+    a whole: those that were archived are dropped, unless they changed
+    meanwhile. Returns the archive and, per table, the row counts before
     and after.
     """
     spark = source.spark
@@ -561,10 +606,12 @@ def archive_and_purge(
         info = run_info(spark, root, run)
         if not fs.exists(spark, f"{info.attempt_dir}/{PENDING}"):
             raise RunExists(f"run {run!r} already has a manifest")
-        keys = {c.name: spark.read.parquet(f"{info.attempt_dir}/keys/{c.name}") for c in plan.chapters}
-        result = ArchiveResult(info, keys, None)
+        result = ArchiveResult(info, stored_keys(spark, info, plan), None)
     else:
         frozen = {t: tables[t].snapshot() for t in plan_tables(plan)}
+        whole = {t: table.snapshot() for t, table in (owned or {}).items() if table.exists()}
+        if owned is not None:
+            existing = spark.createDataFrame([(t,) for t in whole], "table_name string")
         rows = {t: frame for t, (frame, _) in frozen.items()}
 
         def prepare(attempt_dir: str, keys: dict[str, DataFrame]) -> None:
@@ -573,18 +620,18 @@ def archive_and_purge(
                 t: {"path": path, "through": frozen[t][1], "before": rows[t].count(), "after": spark.read.schema(rows[t].schema).parquet(path).count()}
                 for t, path in pending.items()
             }
-            fs.write_text(spark, f"{attempt_dir}/{PENDING}", json.dumps(plans))
+            dropped = {t: through for t, (_, through) in whole.items()}
+            fs.write_text(spark, f"{attempt_dir}/{PENDING}", json.dumps({"purged": plans, "dropped": dropped}))
 
         result = archive(
-            plan, FrozenSource(rows, source), root, run, PER_ENTITY, buckets, arguments, existing=existing,
+            plan, FrozenSource(rows | {t: frame for t, (frame, _) in whole.items()}, source), root, run, PER_ENTITY, buckets, arguments, existing=existing,
             verify=True, fingerprint=fingerprint, after_slices=after_slices, before_manifest=prepare,
         )
     pending = json.loads(fs.read_text(spark, f"{result.info.attempt_dir}/{PENDING}"))
-    for table, made in pending.items():
+    for table, made in pending["purged"].items():
         if made["path"].rsplit("/", 1)[1] not in {v.path.rsplit("/", 1)[1] for v in tables[table].versions()}:
             tables[table].commit(made["path"], "base", label=f"purge:{run}", through=made["through"])
-    if drop_table is not None:
-        for r in result.info.steps:
-            if r.get("kind") == "table":
-                drop_table(r["source_table"])
-    return result, {t: (made["before"], made["after"]) for t, made in pending.items()}
+    for name in {r["source_table"] for r in result.info.steps if r.get("kind") == "table"} & set(owned or ()):
+        if owned[name].exists():
+            owned[name].drop(pending["dropped"][name])
+    return result, {t: (made["before"], made["after"]) for t, made in pending["purged"].items()}

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strongbox.operators.archive import BUCKET, PER_ENTITY, RunInfo, read_catalog, read_slices
+from strongbox.operators.archive import BUCKET, PER_ENTITY, RunInfo, archived_owners, archived_table_sizes, read_catalog, read_slices
 from strongbox.operators.catalog import date_condition, ids_frame
-from strongbox.operators.slicing import ENTITY_ID
-from strongbox.plans.plan import HOOK
+from strongbox.operators.slicing import ENTITY_ID, matched_keys
+from strongbox.plans.plan import HOOK, TABLE
 from strongbox.sources.store import VersionedTable
 
 
@@ -43,12 +43,28 @@ def archived_once(spark: SparkSession, info: RunInfo, table: str, schema: T.Stru
         rows = stored.where((F.col("chapter") == step["chapter"]) & (F.col("step") == step["step"]))
         rows = rows.select(*[F.col(f"`{c}`") for c in schema.names])
         for earlier in steps[:i]:
-            keys = spark.read.parquet(f"{info.attempt_dir}/keys/{earlier['chapter']}").select(F.col(ENTITY_ID).alias("__held"))
+            name = f"{earlier['chapter']}.{earlier['step']}" if earlier.get("owners") else earlier["chapter"]
+            keys = matched_keys(spark.read.parquet(f"{info.attempt_dir}/keys/{name}"), "__held")
             rows = rows.join(keys, F.col(earlier["key_column"]) == F.col("__held"), "left_anti")
         out = out.unionAll(rows) if i else rows
     return out
 
 
+def recreate_tables(spark: SparkSession, info: RunInfo, targets: dict[str, VersionedTable]) -> None:
+    """Creates each archived whole table among ``targets`` from its stored schema and rows.
+
+    Every target is checked first: one that exists with another schema stops
+    the restore before anything changes; one with the same schema stays as it is.
+    """
+    names = sorted({s["source_table"] for s in info.steps if s.get("kind") == TABLE} & set(targets))
+    for name in names:
+        if targets[name].exists():
+            targets[name].check_schema(spark.createDataFrame([], info.table_schema(name)))
+    for name in names:
+        if not targets[name].exists():
+            targets[name].create(spark.read.schema(info.table_schema(name)).parquet(f"{info.attempt_dir}/tables/{name}"))
+
+
 def restore_batch(
     spark: SparkSession,
     info: RunInfo,
@@ -78,12 +94,8 @@ def restore_batch(
         version = tables[table].append(rows, label=f"{restore_id}:{info.run}:{table}")
         appended[table] = 0 if version is None else spark.read.parquet(version.path).count()
     if tables_root is not None:
-        for s in info.steps:
-            if s.get("kind") == "table":
-                name = s["source_table"]
-                target = VersionedTable(spark, f"{tables_root.rstrip('/')}/{name}")
-                if not target.exists():
-                    target.create(spark.read.schema(info.table_schema(name)).parquet(f"{info.attempt_dir}/tables/{name}"))
+        names = {s["source_table"] for s in info.steps if s.get("kind") == TABLE}
+        recreate_tables(spark, info, {n: VersionedTable(spark, f"{tables_root.rstrip('/')}/{n}") for n in names})
     return appended
 
 
@@ -93,10 +105,13 @@ def select_entities(
     chapter: str,
     start: datetime | date | str | None = None,
     end: datetime | date | str | None = None,
-    ids: list[str] | None = None,
+    ids: list[str] | DataFrame | None = None,
     attributes: list[str] | tuple[str, ...] | None = None,
 ) -> DataFrame:
-    """Catalog rows of one chapter of a run passing every given selector (ANDed)."""
+    """Catalog rows of one chapter of a run passing every given selector (ANDed).
+
+    ``ids`` is a list, or a frame with one column of text for ids that come from data.
+    """
     cat = read_catalog(spark, info).where(F.col("chapter") == F.lit(chapter))
     if start is not None or end is not None:
         cat = cat.where(date_condition(start, end))
@@ -106,7 +121,8 @@ def select_entities(
             key, value = sel.split("=", 1)
             cat = cat.where(F.coalesce(F.try_element_at(amap, F.lit(key)) == F.lit(value), F.lit(False)))
     if ids is not None:
-        cat = cat.join(ids_frame(spark, ids), F.col("id") == F.col("__id"), "left_semi")
+        wanted = ids.toDF("__id") if isinstance(ids, DataFrame) else ids_frame(spark, ids)
+        cat = cat.join(wanted, F.col("id") == F.col("__id"), "left_semi")
     return cat
 
 
@@ -117,16 +133,18 @@ def restore_selected(
     tables: dict[str, VersionedTable],
     restore_id: str,
     selected: DataFrame,
+    owned: dict[str, VersionedTable] | None = None,
 ) -> DataFrame:
-    """Appends the selected entities' archived rows, hooks first, then partial steps.
+    """Appends the selected entities' archived rows: hooks first, then partial steps, then whole tables.
 
     ``selected`` has ``id`` and ``entity_bucket`` (from :func:`select_entities`).
     Slices are read with filters on chapter, step and bucket, so only the
     selected entities' bucket folders are listed and Parquet statistics on
     the sorted ``entity_id`` skip the rest. A repeated call with the same
     ``restore_id`` and entities appends only what is missing; other entities
-    are another restore. Returns ``table_name, entity_id, n_rows`` of what was
-    appended.
+    are another restore. The archived tables among ``owned`` that a selected entity
+    owns are recreated, once however many own them. Returns ``kind, table_name,
+    entity_id, n_rows`` of what was restored; a whole table counts for each owner.
     """
     if info.layout != PER_ENTITY:
         raise ValueError("selective restore needs a per-entity archive")
@@ -144,13 +162,18 @@ def restore_selected(
         label = f"{restore_id}:{info.run}:{chapter}:{s['step']}:{chosen[0]}:{chosen[1]}"
         tables[table].append(rows.select(*[F.col(f"`{c}`") for c in data_cols]), label=label)
         counted = rows.groupBy(ENTITY_ID).agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
-        reports.append(counted.select(F.lit(table).alias("table_name"), ENTITY_ID, "n_rows"))
-    if not reports:
-        return spark.createDataFrame([], "table_name string, entity_id string, n_rows bigint")
-    out = reports[0]
-    for r in reports[1:]:
+        reports.append(counted.select(F.lit(s["kind"]).alias("kind"), F.lit(table).alias("table_name"), ENTITY_ID, "n_rows"))
+    if owned:
+        held = archived_owners(spark, info).where(F.col("chapter") == chapter).join(wanted, F.col(ENTITY_ID) == F.col("__sid"), "left_semi")
+        held = held.where(F.col("table_name").isin(*owned))
+        names = [r["table_name"] for r in held.select("table_name").distinct().collect()]
+        recreate_tables(spark, info, {n: owned[n] for n in names})
+        sized = held.join(archived_table_sizes(spark, info), "table_name")
+        reports.append(sized.select(F.lit(TABLE).alias("kind"), "table_name", ENTITY_ID, "n_rows").distinct())
+    out = spark.createDataFrame([], "kind string, table_name string, entity_id string, n_rows bigint")
+    for r in reports:
         out = out.unionByName(r)
-    return out.groupBy("table_name", ENTITY_ID).agg(F.sum("n_rows").cast("long").alias("n_rows"))
+    return out.groupBy("kind", "table_name", ENTITY_ID).agg(F.sum("n_rows").cast("long").alias("n_rows"))
 
 
 def restore_shared_once(

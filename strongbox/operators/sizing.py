@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from strongbox.functions.sizes import bytes_to_gb, pretty_size, row_bytes
-from strongbox.operators.slicing import ENTITY_ID, slice_by_keys
+from strongbox.operators.slicing import CHILD_KEY, ENTITY_ID, linked_keys, slice_by_keys
 from strongbox.plans.plan import Chapter, Plan, Step
 from strongbox.sources.tables import TableSource
 
@@ -74,6 +74,14 @@ def per_entity_step_sizes(plan: Plan, source: TableSource, keys: dict[str, DataF
     out = source.spark.createDataFrame([], f"chapter string, step string, {ENTITY_ID} {id_type}, n_rows bigint, bytes bigint")
     for table, uses in by_table.items():
         df = source.table(table)
+        for ch, st in (use for use in uses if use[1].owners):
+            per_key = df.groupBy(F.col(st.key_column).alias(CHILD_KEY)).agg(F.count(F.lit(1)).alias("n_rows"), F.sum(row_bytes(df.schema)).alias("bytes"))
+            linked = per_key.join(linked_keys(source, st.owners, keys[ch]), CHILD_KEY)
+            sums = linked.groupBy(F.col(ENTITY_ID).cast(id_type).alias(ENTITY_ID)).agg(F.sum("n_rows").alias("n_rows"), F.sum("bytes").cast("long").alias("bytes"))
+            out = out.unionByName(sums.select(F.lit(ch).alias("chapter"), F.lit(st.name).alias("step"), "*"))
+        uses = [use for use in uses if not use[1].owners]
+        if not uses:
+            continue
         owned = F.array(
             *[
                 F.struct(F.lit(ch).alias("chapter"), F.lit(st.name).alias("step"), F.col(st.key_column).try_cast(id_type).alias(ENTITY_ID))

@@ -9,10 +9,13 @@ skewed partitions split, so a hot entity does not land in one task.
 
 from __future__ import annotations
 
+from string import Formatter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ENTITY_ID = "entity_id"
+CHILD_KEY = "child_key"
 CHAPTER = "chapter"
 RESERVED = (ENTITY_ID, "entity_bucket")
 
@@ -21,6 +24,21 @@ def _keys_as(keys: DataFrame, name: str) -> DataFrame:
     return keys.select(F.col(ENTITY_ID).alias(name)).where(F.col(name).isNotNull())
 
 
+def matched_keys(keys: DataFrame, name: str) -> DataFrame:
+    """The values that rows are matched on, as ``name``: child keys if ``keys`` links them to owners, else ids."""
+    return keys.select(F.col(CHILD_KEY if CHILD_KEY in keys.columns else ENTITY_ID).alias(name)).where(F.col(name).isNotNull())
+
+
+def linked_keys(source, owners: str, keys: DataFrame) -> DataFrame:
+    """``entity_id, child_key`` from a step's ``owners`` query; a child key with several owners gets the smallest.
+
+    The query sees the entities as ``{ids}`` and any table of ``source`` by its name in braces.
+    """
+    names = {name for _, name, _, _ in Formatter().parse(owners) if name} - {"ids"}
+    links = source.spark.sql(owners, ids=keys.select(ENTITY_ID), **{n: source.table(n) for n in names})
+    return links.where(F.col(CHILD_KEY).isNotNull()).groupBy(CHILD_KEY).agg(F.min(ENTITY_ID).alias(ENTITY_ID))
+
+
 def slice_by_keys(df: DataFrame, key_column: str, keys: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``key_column`` equals a selected id (a semi join).
 
@@ -59,16 +77,21 @@ def slice_for_chapters(df: DataFrame, targets: list[tuple[str, str, DataFrame]],
     ``chapter, entity_id`` and the columns of ``df``; a row owned in two
     chapters appears once in each. Each source row is expanded to one
     candidate per chapter and joined once with the union of all key sets, so
-    the table is read once however many chapters slice it.
+    the table is read once however many chapters slice it. Keys that
+    :func:`linked_keys` made are joined on their child keys, each by itself.
     """
     for name in RESERVED + (CHAPTER,):
         if name in df.columns:
             raise ValueError(f"source already has a column named {name!r}")
     key_types = {dict(df.dtypes)[kc] for _, kc, _ in targets}
-    if len(targets) == 1 or len(key_types) > 1:
+    if len(targets) == 1 or len(key_types) > 1 or any(CHILD_KEY in keys.columns for _, _, keys in targets):
         parts = []
         for chapter, key_column, keys in targets:
-            part = slice_per_entity(df, key_column, keys, id_as_text=id_as_text)
+            if CHILD_KEY in keys.columns:
+                part = slice_through(df, key_column, keys)
+                part = part.withColumn(ENTITY_ID, F.col(ENTITY_ID).cast("string")) if id_as_text else part
+            else:
+                part = slice_per_entity(df, key_column, keys, id_as_text=id_as_text)
             parts.append(part.select(F.lit(chapter).alias(CHAPTER), *part.columns))
         out = parts[0]
         for p in parts[1:]:

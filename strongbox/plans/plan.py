@@ -9,6 +9,10 @@ then name the data each entity owns:
 * ``hook``: a shared partial step that runs in every chapter with that
   chapter's own key column.
 
+A step's rows can also belong to an entity through other tables, such as line
+items through their order: ``owners`` then holds SQL that yields which entity
+owns which value of ``key_column``.
+
 Steps whose name starts with ``_`` are switched off, and hooks of any other
 type are ignored. The plan is configuration: it is read once on the driver and
 its size grows with the number of steps, never with the data.
@@ -30,7 +34,12 @@ INDEX = "index"
 
 @dataclass(frozen=True)
 class Step:
-    """One step of a chapter, or a shared hook when ``chapter`` is None."""
+    """One step of a chapter, or a shared hook when ``chapter`` is None.
+
+    ``owners`` is a query over ``{ids}``, the chapter's entities, and source
+    tables in braces. It returns ``entity_id`` and ``child_key``: rows whose
+    ``key_column`` equals ``child_key`` belong to that entity.
+    """
 
     name: str
     kind: str
@@ -39,6 +48,7 @@ class Step:
     key_column: str | None = None
     namespace: str | None = None
     chapter: str | None = None
+    owners: str | None = None
 
     @property
     def enabled(self) -> bool:
@@ -101,6 +111,18 @@ class Plan:
         """Partial steps of the chapter in position order, then its hooks in position order."""
         return chapter.partial_steps() + [self.hook_for(h, chapter) for h in self.active_hooks()]
 
+    def qualified(self) -> Plan:
+        """The plan with every table named ``namespace.table``, for databases that share table names."""
+        def named(step: Step, namespace: str) -> Step:
+            return replace(step, source_table=f"{step.namespace or namespace}.{step.source_table}")
+
+        if self.hooks:
+            raise ValueError("hooks run in every chapter and cannot name one database")
+        return replace(self, chapters=tuple(
+            replace(c, entity_table=f"{c.namespace}.{c.entity_table}", steps=tuple(named(s, c.namespace) for s in c.steps))
+            for c in self.chapters
+        ))
+
     def with_selections(self, selections: dict[str, Selection]) -> Plan:
         return replace(
             self,

@@ -259,7 +259,8 @@ def restore_selected(spark: SparkSession, data_dir: str) -> DataFrame:
     selected = restore.select_entities(
         spark, result.info, "tenants", start=RESTORE_WINDOW[0], end=RESTORE_WINDOW[1], ids=ids
     )
-    return restore.restore_selected(spark, result.info, "tenants", tables, uuid.uuid4().hex[:8], selected)
+    restored = restore.restore_selected(spark, result.info, "tenants", tables, uuid.uuid4().hex[:8], selected)
+    return restored.groupBy("table_name", ENTITY_ID).agg(F.sum("n_rows").alias("n_rows"))
 
 
 def restore_shared_rows_once(spark: SparkSession, data_dir: str) -> DataFrame:

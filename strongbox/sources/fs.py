@@ -28,6 +28,42 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+_MADE: set[str] = set()
+
+
+def claim(spark: SparkSession, path: str) -> str:
+    """Notes that this process is about to make the folder ``path``, which must not exist yet."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    _MADE.add(path)
+    return path
+
+
+def made_here(path: str) -> bool:
+    return path in _MADE
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that this process made (see :func:`claim`); any other is refused."""
+    if path not in _MADE:
+        raise PermissionError(f"{path} was not made by this process")
+    p, fs = _path(spark, path)
+    fs.delete(p, True)
+    _MADE.discard(path)
+
+
+def files_below(spark: SparkSession, path: str) -> dict[str, int]:
+    """Every file in and below ``path`` with its size in bytes; empty when it does not exist."""
+    p, fs = _path(spark, path)
+    found = {}
+    if fs.exists(p):
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            status = files.next()
+            found[status.getPath().toString()] = status.getLen()
+    return found
+
+
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
     """Writes a small text file; without ``overwrite`` an existing file is an error."""
     p, fs = _path(spark, path)

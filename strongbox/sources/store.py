@@ -8,12 +8,15 @@ that job succeeded:
 * a ``base`` version holds the complete table (a copy, or a purge remainder);
 * a ``delta`` version holds rows appended on top of the latest base, with a
   label naming what appended them, so an interrupted restore can tell which
-  appends already happened and neither loses nor repeats rows.
+  appends already happened and neither loses nor repeats rows;
+* a ``drop`` version holds nothing: from it on, there is no table until it is
+  created again.
 
 The table's rows are the latest committed base plus every committed delta that
 the base does not replace. A base names the last version it was made from, so
 rows appended while it was written stay. A version without a marker is an
-unfinished write and is ignored.
+unfinished write and is ignored. Replaced versions stay readable for running
+jobs until :meth:`VersionedTable.remove_superseded` frees their storage.
 """
 
 from __future__ import annotations
@@ -50,7 +53,7 @@ class VersionedTable:
 
     # -- metadata -----------------------------------------------------------
     def exists(self) -> bool:
-        return fs.exists(self.spark, f"{self.root}/{SCHEMA_FILE}")
+        return fs.exists(self.spark, f"{self.root}/{SCHEMA_FILE}") and bool(self.live_versions())
 
     @property
     def schema(self) -> T.StructType:
@@ -71,8 +74,10 @@ class VersionedTable:
 
     def live_versions(self) -> list[Version]:
         vs = self.versions()
-        bases = [v for v in vs if v.kind == "base"]
-        return [bases[-1], *(v for v in vs if v.kind == "delta" and v.number > bases[-1].through)] if bases else []
+        last = next((v for v in reversed(vs) if v.kind != "delta"), None)
+        if last is None or last.kind == "drop":
+            return []
+        return [last, *(v for v in vs if v.kind == "delta" and v.number > last.through)]
 
     def labels(self) -> set[str]:
         return {v.label for v in self.live_versions() if v.label}
@@ -102,18 +107,21 @@ class VersionedTable:
     def create(self, df: DataFrame) -> Version:
         """Creates the table from ``df``; an existing table is an error.
 
-        The schema, which makes the table exist, is written last, so a stopped
-        creation leaves no table and can be tried again.
+        The marker of its first version, which makes the table exist, is written
+        last, so a stopped creation leaves no table and can be tried again.
         """
         if self.exists():
             raise TableExists(f"table already exists at {self.root}")
-        version = self.commit(self.write(df), "base")
-        fs.write_text(self.spark, f"{self.root}/{SCHEMA_FILE}", df.schema.json())
-        return version
+        path = self.write(df)
+        fs.write_text(self.spark, f"{self.root}/{SCHEMA_FILE}", df.schema.json(), overwrite=True)
+        return self.commit(path, "base")
+
+    def _new_folder(self) -> str:
+        return fs.claim(self.spark, f"{self.root}/v={self._next_number():06d}")
 
     def write(self, df: DataFrame) -> str:
         """Writes ``df`` as a new, not yet visible version and returns its folder."""
-        path = f"{self.root}/v={self._next_number():06d}"
+        path = self._new_folder()
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -145,6 +153,36 @@ class VersionedTable:
         self.check_schema(df)
         return self.write(df)
 
+    def drop(self, through: int) -> bool:
+        """Drops the table as it was at version ``through``; one that has changed since stays (False)."""
+        if any(v.number > through for v in self.live_versions()):
+            return False
+        self.commit(self._new_folder(), "drop")
+        return True
+
+    # -- storage -------------------------------------------------------------
+    def superseded(self) -> list[str]:
+        """Folders of replaced versions and stopped writes, as far as this process made them.
+
+        What other sessions left is not touched; the storage's own expiry rules
+        can take it. No write to the table may be under way.
+        """
+        kept = {v.path for v in self.live_versions()} | {v.path for v in self.versions() if v.kind == "drop"}
+        folders = (f"{self.root}/{n}" for n in fs.list_dirs(self.spark, self.root) if n.startswith("v="))
+        return [f for f in folders if f not in kept and fs.made_here(f)]
+
+    def remove_superseded(self, dry_run: bool = False) -> list[str]:
+        """The files of :meth:`superseded` folders; they are deleted unless ``dry_run``.
+
+        Frames read from the table before a purge can no longer be evaluated afterwards.
+        """
+        removed = []
+        for folder in self.superseded():
+            removed += fs.files_below(self.spark, folder)
+            if not dry_run:
+                fs.remove_own(self.spark, folder)
+        return removed
+
 
 class StoreSource:
     """A table source that reads working tables first and falls back to another source."""

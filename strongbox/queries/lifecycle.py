@@ -125,7 +125,7 @@ def restore_tenants_whole(spark: SparkSession, data_dir: str) -> DataFrame:
 RUN_ARGUMENTS = ("reason=closed", "plan=team", "plan=enterprise")
 
 
-def restore_labelled_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_entity_restore_by_attributes_and_ids_on_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projects labelled 'legacy' return from an enterprise run, with whether their parent project is there."""
     source, root = parquet_source(spark, data_dir), fresh_dir(spark, "projects")
     plan = retention_plan(source.table("plan_steps"))

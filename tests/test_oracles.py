@@ -4,12 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from strongbox.queries import catalog, inspect, jobs, transfer
+from strongbox.queries import catalog, inspect, jobs, lifecycle, transfer
 
 from oracle import duckdb_over, rows_of
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "strongbox" / "queries" / "sql"
-MODULES = [inspect, catalog, jobs, transfer]
+MODULES = [inspect, catalog, jobs, lifecycle, transfer]
 
 
 def query_function(name):

@@ -65,8 +65,9 @@ def near_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     if not 0 <= max_distance <= 2:
         raise ValueError("max_distance must be 0, 1 or 2")
     # Small rows that each become 65: a fixed number of parts keeps them from being merged into a few tasks.
+    # They are spread by a hash, as Spark drops a repartition by the column that they are grouped by already.
     parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = prints.select("fingerprint").distinct().repartition(parts, "fingerprint")
+    distinct = prints.select("fingerprint").distinct().repartition(parts, F.xxhash64("fingerprint"))
     ball = (
         distinct.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(64))).alias("bit"))
         .withColumn("flip", F.expr("if(bit = 64, 0L, shiftleft(1L, bit))"))

@@ -27,11 +27,19 @@ class Rule:
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
+#: From a private key's first line through its last one. Where that is missing, or another mark comes first, to the end of
+#: the key's base64 lines: long ones, then one that may be short. Line breaks may be written as \n, as in JSON.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"""|(?:(?:[\s>#*"']|\\[nr])*+(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+|[A-Za-z0-9+/]{20,}+={0,2}))*+"""
+    r"(?:(?:\r?\n|\\n)[\x20\t>#*]*+[A-Za-z0-9+/]++={0,2}(?=[\x20\t\r]*+(?:\n|\\n|\z)))?+)"
+)
+
 RULES = (
     Rule("assign", ASSIGN, lambda value: F.length(F.regexp_extract(value, ASSIGN, 1)) >= 12),
     Rule("access", r"AKIA[A-Z0-9]+", lambda value: F.length(value) >= 18),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, version=2),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("service_token", r"(?:gh[oprsu]_[A-Za-z0-9]{30,}|xox[abprs]-[A-Za-z0-9-]{10,})"),
 )
@@ -49,8 +57,9 @@ def scan(
     them, and only with rules (by kind and version) that the ledger does not
     list for them; what is found is appended to the ledger, a Parquet folder
     that is made when missing, and joined back to all rows. Findings are sorted
-    by start, then in the order of ``rules``. A NULL text is an empty one and
-    repeated rows stay. An interrupted run leaves the ledger usable.
+    by start, then in the order of ``rules``; what other versions of a rule
+    found is left out. A NULL text is an empty one and repeated rows stay. An
+    interrupted run leaves the ledger usable.
     """
     spark = versions.sparkSession
     spark.createDataFrame([], LEDGER).write.mode("append").parquet(ledger)
@@ -79,12 +88,11 @@ def scan(
     ).write.mode("append").parquet(ledger)
 
     order = F.array(*(F.lit(r.kind) for r in rules))
-    current = spark.read.schema(LEDGER).parquet(ledger).where(F.size("findings") > 0)
+    version = F.create_map(*(F.lit(x) for r in rules for x in (r.kind, r.name)))
+    valid = F.filter("findings", lambda s: F.array_contains("rules", version[s["kind"]]))
+    current = spark.read.schema(LEDGER).parquet(ledger).select("blob", valid.alias("findings")).where(F.size("findings") > 0)
     current = current.groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("findings"))).alias("found"))
-    ranked = F.transform(
-        F.filter("found", lambda s: F.array_contains(order, s["kind"])),
-        lambda s: F.struct(s["start"], F.array_position(order, s["kind"]).alias("rank"), s["end"], s["kind"]),
-    )
+    ranked = F.transform("found", lambda s: F.struct(s["start"], F.array_position(order, s["kind"]).alias("rank"), s["end"], s["kind"]))
     sorted_spans = F.transform(F.array_sort(ranked), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     current = current.select(F.col("blob").alias("__blob"), sorted_spans.alias("findings"))
     every = versions.select(*paths, F.sha2(body, 256).alias("__at"))

@@ -12,11 +12,12 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from strongbox.llm.common import rows, small, with_bytes
+from strongbox.llm.common import rows, signed, small, with_bytes
 
 #: How text is cut into words before byte pairs are merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,8 +45,9 @@ def _unpack(packed: bytes) -> Any:
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list, list[int], np.ndarray, list[str]]]:
     """Id, keys, words per document, each word's place in the list of distinct words, and that list.
 
-    The id is a checksum of the contents, so both readings of the documents
-    agree on it, and chunks with equal ids are equal.
+    The id is a checksum of the keys and contents, so both readings of the
+    documents agree on it, chunks with equal ids are equal, and copies of a text
+    under different keys stay in chunks of their own.
     """
     find = regex.compile(PATTERN).findall
     keys: list = []
@@ -56,8 +58,10 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list, list
     def chunk() -> tuple:
         flat = np.concatenate([*places, np.zeros(0, np.int32)])
         words = list(index)
-        check = zlib.crc32(flat.tobytes()) << 31 ^ zlib.crc32("\n".join(words).encode())
-        return check, keys, counts, flat, words
+        check = xxhash.xxh64(flat.tobytes())
+        for part in (words, counts, keys):
+            check.update(repr(part).encode())
+        return signed(check.intdigest()), keys, counts, flat, words
 
     total = 0
     for batch_keys, texts in rows(batches):

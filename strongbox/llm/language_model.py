@@ -51,7 +51,7 @@ def _place(start: np.ndarray, mixed: np.ndarray, probe: int) -> np.ndarray:
 
 
 def levels(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """Whole binary logarithm of each n-gram's count: level after level is probed until one is missing."""
+    """Level of each n-gram's count, 0 for one never seen: level after level is probed until one is missing."""
     found = np.zeros(len(grams), np.int64)
     left, level = np.arange(len(grams)), 1
     while len(left) and level < 60:
@@ -65,6 +65,11 @@ def levels(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return found
 
 
+def _typical(level: np.ndarray) -> np.ndarray:
+    """A count in the middle of each level: 0 and 1 are exact, level 2 holds 2 and 3, level 3 holds 4 to 7."""
+    return np.where(level > 1, 0.7 * 2.0**level, level)
+
+
 class Words(dict):
     """Numbers the distinct words that a task has met; ``order`` lists them and ``hashes`` has the hash of each."""
 
@@ -205,8 +210,8 @@ class Model:
 def train(docs: DataFrame, text: str = "text") -> Model:
     """Count all words and bigrams of ``docs``, NULL texts as empty ones.
 
-    A count enters the filter as its whole binary logarithm, as one entry per
-    level, so what occurs once needs no entry. Every slice of the filter is
+    A count enters the filter as one more than its whole binary logarithm, as
+    one entry per level, so what occurs once differs from what never does. Every slice of the filter is
     built by one task from the n-grams that belong to it.
     """
     body = with_bytes(docs, text, text).select(F.lit(0).alias("key"), "__text")
@@ -217,9 +222,9 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     frequent = dict(zip(top["word"].to_pylist(), top["n"].to_pylist()))
 
     shape = "slice int, gram bigint, n bigint"
-    grams = body.mapInArrow(_count_pairs, shape).unionAll(counts.where("n > 1").mapInArrow(_word_grams, shape))
-    sums = grams.repartition("slice").groupBy("slice", "gram").agg(F.sum("n").alias("n")).where("n > 1")
-    leveled = sums.select("slice", "gram", F.floor(F.log2("n") + 1e-9).cast("int").alias("level"))
+    grams = body.mapInArrow(_count_pairs, shape).unionAll(counts.mapInArrow(_word_grams, shape))
+    sums = grams.repartition("slice").groupBy("slice", "gram").agg(F.sum("n").alias("n"))
+    leveled = sums.select("slice", "gram", (1 + F.floor(F.log2("n") + 1e-9)).cast("int").alias("level"))
     bits = np.zeros((SLICES, BITS // SLICES // 8), np.uint8)
     for r in leveled.sortWithinPartitions("slice").drop("slice").mapInArrow(_fill, "slice int, bits binary").collect():
         bits[r["slice"]] = np.frombuffer(r["bits"], np.uint8)
@@ -250,15 +255,14 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
                     exact, seen, cleared = exact[:0], seen[:0], words.cleared
                 new = words.order[len(seen) :]
                 exact = np.append(exact, [np.log10(frequent[w] + 0.1) if w in frequent else np.nan for w in new])
-                level = levels(bits, word_hashes(words.hashes[len(seen) :]))
-                seen = np.append(seen, np.where(level > 0, 1.4 * 2.0**level, 0.5))
+                seen = np.append(seen, _typical(levels(bits, word_hashes(words.hashes[len(seen) :]))))
 
                 hashes = words.hashes[numbers]
                 starts = np.cumsum([0, *(len(w) + 1 for w in part[:-1])])
                 before = np.roll(seen[numbers], 1)
                 before[starts] = seen[words[END]]
-                level = levels(bits, pair_hashes(hashes, _before(hashes, part)))
-                pairs = np.minimum(np.where(level > 0, 1.4 * 2.0**level, 0), np.minimum(before, seen[numbers]))
+                pairs = _typical(levels(bits, pair_hashes(hashes, _before(hashes, part))))
+                pairs = np.minimum(pairs, np.minimum(before, seen[numbers]))
                 chance = (pairs + trust * (seen[numbers] + 0.1) / space) / (before + trust)
                 logs = exact[numbers]
                 rare = np.isnan(logs)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import atexit
+import os
+import tempfile
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,9 +22,13 @@ from strongbox.llm.common import rows, spaced_words, with_bytes, written
 
 #: Stands for the end of a text; no word is empty.
 END = b""
-#: Bits of the filter (64 MB), the same for every corpus, dealt to slices that are built apart.
-BITS, SLICES = 1 << 29, 512
-PROBES = 3
+#: N-grams are dealt by their highest bits to so many parts, which are counted apart.
+PARTS = 512
+#: The filter consists of slices of so many bits. It has ROOM bits for each one that is set, so that about one in a
+#: hundred n-grams never seen is taken for one that was.
+SLICE_BITS, PROBES, ROOM = 1 << 16, 3, 4
+#: Bytes of the largest filter that every task holds in memory. A larger one is a file on each machine, which its tasks share.
+IN_MEMORY = 128 << 20
 #: The most frequent words, whose exact counts are sent to every task; counts of all others are joined.
 FREQUENT = 200_000
 #: Distinct words a task remembers, and tokens counted at once.
@@ -41,28 +49,35 @@ def word_hashes(words: np.ndarray) -> np.ndarray:
     return _mix(words) >> np.uint64(24)
 
 
-def _places(grams: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start of each n-gram's slice, by its lowest bits, and the hash from which probes take their place in it."""
-    return grams % np.uint64(SLICES) * np.uint64(BITS // SLICES), _mix(grams + np.uint64(level << 40))
+def _slice(grams: np.ndarray, slices: int) -> np.ndarray:
+    """Each n-gram's slice; n-grams in ascending order go through the slices one by one."""
+    return grams * np.uint64(slices) >> np.uint64(40)
 
 
-def _place(start: np.ndarray, mixed: np.ndarray, probe: int) -> np.ndarray:
-    return start + (mixed >> np.uint64(20 * probe) & np.uint64(BITS // SLICES - 1))
+def _mixed(grams: np.ndarray, level: int) -> np.ndarray:
+    """The hash from which the probes of a level take their places in a slice."""
+    return _mix(grams + np.uint64(level << 40))
+
+
+def _place(mixed: np.ndarray, probe: int) -> np.ndarray:
+    return mixed >> np.uint64(20 * probe) & np.uint64(SLICE_BITS - 1)
 
 
 def levels(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
     """Level of each n-gram's count, 0 for one never seen: level after level is probed until one is missing."""
+    grams, back = np.unique(grams, return_inverse=True)
+    starts = _slice(grams, len(bits) * 8 // SLICE_BITS) * np.uint64(SLICE_BITS)
     found = np.zeros(len(grams), np.int64)
     left, level = np.arange(len(grams)), 1
     while len(left) and level < 60:
-        start, mixed = _places(grams[left], level)
+        start, mixed = starts[left], _mixed(grams[left], level)
         for probe in range(PROBES):
-            at = _place(start, mixed, probe)
+            at = start + _place(mixed, probe)
             hit = bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
             left, start, mixed = left[hit], start[hit], mixed[hit]
         found[left] = level
         level += 1
-    return found
+    return found[back]
 
 
 def _typical(level: np.ndarray) -> np.ndarray:
@@ -131,8 +146,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _grams(grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    columns = [(grams % np.uint64(SLICES)).astype(np.int32), grams.astype(np.int64), counts.astype(np.int64)]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["slice", "gram", "n"])
+    columns = [_slice(grams, PARTS).astype(np.int32), grams.astype(np.int64), counts.astype(np.int64)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["part", "gram", "n"])
 
 
 def _word_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,29 +175,34 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from counted(held)
 
 
-def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The slices of the filter whose n-grams this task holds, one after the other, as rows are sorted by slice."""
-    size = BITS // SLICES
-    slices: dict[int, np.ndarray] = {}
-
-    def finished(below: int) -> Iterator[pa.RecordBatch]:
-        for s in sorted(s for s in slices if s < below):
-            packed = np.packbits(slices.pop(s), bitorder="little").tobytes()
+def _filler(slices: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sets the bits of n-grams and their levels; a slice may come in several parts, to be joined by or."""
+
+    def filled(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        grams, top = (np.concatenate(column) for column in zip(*held))
+        order = np.argsort(grams)
+        grams, top = grams[order], top[order]
+        for s, start, end in zip(*_runs(_slice(grams, slices))):
+            own, highest, bits = grams[start:end], top[start:end], np.zeros(SLICE_BITS, bool)
+            for level in range(1, int(highest.max()) + 1):
+                mixed = _mixed(own[highest >= level], level)
+                for probe in range(PROBES):
+                    bits[_place(mixed, probe)] = True
+            packed = np.packbits(bits, bitorder="little").tobytes()
             yield pa.RecordBatch.from_arrays([pa.array([s], pa.int32()), pa.array([packed], pa.binary())], ["slice", "bits"])
 
-    for batch in batches:
-        if batch.num_rows:
-            yield from finished(int(batch.column(0)[0].as_py()) % SLICES)
-        grams, top = batch.column(0).to_numpy().astype(np.uint64), batch.column(1).to_numpy()
-        for level in range(1, int(top.max(initial=0)) + 1):
-            for probe in range(PROBES):
-                at = _place(*_places(grams[top >= level], level), probe).astype(np.int64)
-                at.sort()
-                own = at // size
-                for s, start, end in zip(*_runs(own)):
-                    bits = slices.setdefault(int(s), np.zeros(size, bool))
-                    bits[at[start:end] % size] = True
-    yield from finished(SLICES)
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append((batch.column(0).to_numpy().astype(np.uint64), batch.column(1).to_numpy()))
+            size += batch.num_rows
+            if size >= AT_ONCE:
+                yield from filled(held)
+                held, size = [], 0
+        if size:
+            yield from filled(held)
+
+    return fill
 
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -193,7 +213,7 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class Model:
-    """The filter, exact counts of frequent words, the table of all counts, and totals over training tokens."""
+    """The filter, in memory or mapped from a file, exact counts of frequent words, the table of all counts, and totals over training tokens."""
 
     bits: np.ndarray
     frequent: dict[bytes, int]
@@ -211,8 +231,8 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     """Count all words and bigrams of ``docs``, NULL texts as empty ones.
 
     A count enters the filter as one more than its whole binary logarithm, as
-    one entry per level, so what occurs once differs from what never does. Every slice of the filter is
-    built by one task from the n-grams that belong to it.
+    one entry per level, so what occurs once differs from what never does. The filter
+    grows with the number of entries, so its answers are as good for any corpus.
     """
     body = with_bytes(docs, text, text).select(F.lit(0).alias("key"), "__text")
     counts = body.mapInArrow(_count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
@@ -221,14 +241,29 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     frequent = dict(zip(top["word"].to_pylist(), top["n"].to_pylist()))
 
-    shape = "slice int, gram bigint, n bigint"
+    shape = "part int, gram bigint, n bigint"
     grams = body.mapInArrow(_count_pairs, shape).unionAll(counts.mapInArrow(_word_grams, shape))
-    sums = grams.repartition("slice").groupBy("slice", "gram").agg(F.sum("n").alias("n"))
-    leveled = sums.select("slice", "gram", (1 + F.floor(F.log2("n") + 1e-9)).cast("int").alias("level"))
-    bits = np.zeros((SLICES, BITS // SLICES // 8), np.uint8)
-    for r in leveled.sortWithinPartitions("slice").drop("slice").mapInArrow(_fill, "slice int, bits binary").collect():
-        bits[r["slice"]] = np.frombuffer(r["bits"], np.uint8)
-    return Model(bits.reshape(-1), frequent, counts, tokens, distinct)
+    sums = grams.repartition("part").groupBy("part", "gram").agg(F.sum("n").alias("n"))
+    leveled = written(sums.select("gram", (1 + F.floor(F.log2("n") + 1e-9)).cast("int").alias("level")), "gram-levels")
+    entries = leveled.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
+    return Model(_filter(leveled, entries), frequent, counts, tokens, distinct)
+
+
+def _filter(leveled: DataFrame, entries: int) -> np.ndarray:
+    """The filter's bytes, as many as so many entries need; a large filter is built in a file, slice by slice."""
+    slices = max(1, -(-entries * PROBES * ROOM // SLICE_BITS))
+    parts = leveled.mapInArrow(_filler(slices), "slice int, bits binary")
+    if slices * SLICE_BITS // 8 <= IN_MEMORY:
+        bits, found = np.zeros(slices * SLICE_BITS // 8, np.uint8), parts.collect()
+    else:
+        handle, path = tempfile.mkstemp(prefix="ngram-filter-")
+        os.close(handle)
+        atexit.register(os.unlink, path)
+        bits, found = np.memmap(path, np.uint8, "w+", shape=slices * SLICE_BITS // 8), written(parts, "filter-slices").toLocalIterator()
+    by_slice = bits.reshape(slices, -1)
+    for r in found:
+        by_slice[r["slice"]] |= np.frombuffer(r["bits"], np.uint8)
+    return bits
 
 
 def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text", trust: float = 500.0) -> DataFrame:
@@ -242,10 +277,22 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
     for ``base_score``; as they are rare, no key of that join is hot.
     """
     context = docs.sparkSession.sparkContext
-    shared_bits, shared_words, space = context.broadcast(model.bits), context.broadcast(model.frequent), model.space
+    shared_words, space = context.broadcast(model.frequent), model.space
+    if isinstance(model.bits, np.memmap):
+        model.bits.flush()
+        context.addFile(str(model.bits.filename))
+        name = os.path.basename(model.bits.filename)
+
+        def the_filter() -> np.ndarray:
+            return np.memmap(SparkFiles.get(name), np.uint8, "r")
+    else:
+        shared_bits = context.broadcast(model.bits)
+
+        def the_filter() -> np.ndarray:
+            return shared_bits.value
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, frequent, words = shared_bits.value, shared_words.value, Words()
+        bits, frequent, words = the_filter(), shared_words.value, Words()
         exact, seen, cleared = np.zeros(0), np.zeros(0), 0
         for keys, texts in rows(batches):
             done = 0

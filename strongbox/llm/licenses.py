@@ -40,37 +40,44 @@ def _words(text: Column) -> Column:
 
 
 def similar_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text", notices=NOTICES, threshold: float = 0.8) -> DataFrame:
-    """Lines that hold at least ``threshold`` of a notice's words: ``key``, ``label`` and ``containment``.
-
-    The words of each notice are ordered by the number of lines that hold them,
-    the rarest first. A line that reaches the threshold must hold one of the
-    first few, so lines are joined with the notices on those words only.
-    Candidates too short, or whose first common word comes too late in the
-    order, are dropped before all words are compared. The notices are a fixed
-    list, so their side of the join is small.
+    """Passages that hold at least ``threshold`` of a notice's words: ``key``, ``label`` and ``containment``.
+
+    A passage is half as long again as the notice and may go over line ends.
+    Texts are cut into overlapping blocks, so that every passage lies whole in
+    one; a passage in two blocks may be given twice. The words of each notice
+    are ordered by the number of blocks that hold them, the rarest first. A
+    block that reaches the threshold must hold one of the first few, so blocks
+    are joined with the notices on those words only, each pair once. Passages
+    are compared only where the whole block holds enough words. The notices are
+    a fixed list, so their side of the join is small.
     """
     spark = docs.sparkSession
-    sets = [(label, sorted(set(words.split()))) for label, words in notices]
-    vocabulary = F.array(*map(F.lit, sorted({w for _, words in sets for w in words})))
-    lines = docs.where(F.col(text).isNotNull()).select(F.col(key), F.explode(F.split(text, "\n", -1)).alias("line"))
-    blocks = lines.select(key, F.array_intersect(_words(F.lower("line")), vocabulary).alias("words"))
-    shortest = min(math.ceil(threshold * len(words)) for _, words in sets)
-    blocks = written(blocks, "license-blocks").where(F.size("words") >= shortest)
+    sets = [(label, sorted(set(words.split())), math.ceil(1.5 * len(words.split()))) for label, words in notices]
+    known = sorted({w for _, words, _ in sets for w in words})
+    step = max(span for _, _, span in sets)
+    words = docs.where(F.col(text).isNotNull()).select(F.col(key), _words(F.lower(text)).alias("all"))
+    words = words.select(key, F.transform("all", lambda w: F.when(w.isin(known), w)).alias("all"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("all") - step, F.lit(1)), F.lit(step))
+    blocks = words.select(key, F.explode(F.transform(starts, lambda at: F.slice("all", at, 2 * step))).alias("block"))
+    shortest = min(math.ceil(threshold * len(words)) for _, words, _ in sets)
+    distinct = F.array_compact(F.array_distinct("block"))
+    blocks = written(blocks.where(F.size(distinct) >= shortest), "license-blocks").withColumn("words", distinct)
     often = {r["word"]: r["count"] for r in blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
 
     prefixes = []
-    for i, (label, words) in enumerate(sets):
+    for label, words, span in sets:
         need = math.ceil(threshold * len(words))
         ordered = sorted(words, key=lambda w: (often.get(w, 0), w))
-        prefixes += [(i, label, ordered, need, at, w) for at, w in enumerate(ordered[: len(words) - need + 1])]
-    prefix = spark.createDataFrame(prefixes, "notice int, label string, template array<string>, need int, at int, word string")
+        prefixes += [(label, ordered, need, span, w) for w in ordered[: len(words) - need + 1]]
+    prefix = spark.createDataFrame(prefixes, "label string, template array<string>, need int, span int, word string")
     filters = F.array(*map(F.lit, sorted({p[-1] for p in prefixes})))
-    probes = blocks.select(key, "words", F.explode(F.array_intersect("words", filters)).alias("word"))
-    candidates = probes.join(F.broadcast(prefix), "word").where(
-        (F.size("words") >= F.col("need")) & (F.size("template") - F.col("at") >= F.col("need"))
-    )
-    common = F.size(F.array_intersect("words", "template"))
-    return candidates.where(common >= F.col("need")).select(key, "label", (common / F.size("template")).alias("containment"))
+    probes = blocks.select(key, "block", "words", F.explode(F.array_intersect("words", filters)).alias("word"))
+    common = F.array_intersect("template", "words")
+    candidates = probes.join(F.broadcast(prefix), "word").where((F.size(common) >= F.col("need")) & (F.get(common, F.lit(0)) == F.col("word")))
+    passages = F.sequence(F.lit(1), F.greatest(F.size("block") - F.col("span") + 1, F.lit(1)))
+    held = F.array_max(F.transform(passages, lambda at: F.size(F.array_intersect("template", F.slice("block", at, F.col("span"))))))
+    found = candidates.select(key, "label", "need", F.size("template").alias("size"), held.alias("held"))
+    return found.where(F.col("held") >= F.col("need")).select(key, "label", (F.col("held") / F.col("size")).alias("containment"))
 
 
 def license_labels(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -81,7 +88,7 @@ def license_labels(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     smallest and largest start of such a place, in words from 0, or NULL.
     ``base_labels`` are the phrases' labels, ``labels`` also those of similar
     notices, both distinct and sorted. ``score`` is 1 with a phrase, else the
-    largest share of a notice's words found in one line, or 0. NULL and empty
+    largest share of a notice's words found in one passage, or 0. NULL and empty
     texts have no words. Rows that share a key share the notices' labels.
     """
     phrase = "|".join(p.replace(" ", GAP) for p in PHRASES)

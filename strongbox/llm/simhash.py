@@ -53,11 +53,9 @@ def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", shing
 def near_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct fingerprints at most ``max_distance`` (0 to 2) bits apart.
 
-    Multi-index hashing: in each 32-bit segment of a fingerprint the ball of
-    radius one is enumerated, and each point of it is looked up together with
-    the other segment. Two fingerprints two bits apart meet at a point between
-    them, whether the bits lie in one segment or in both. The other segment in
-    the key keeps lookups small: the table entry of a point is a 64-bit map of
+    The ball of radius one around each whole fingerprint is enumerated and
+    grouped by its points. Two fingerprints two bits apart meet at a point
+    between them; larger distances are not covered. The table entry of a point is a 64-bit map of
     its neighbours that occur, so a cluster of any size costs 65 rows per
     distinct fingerprint and never all pairs. Complete distances are verified
     before a link counts.

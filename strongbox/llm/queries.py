@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongbox.llm import decontaminate, extraction, language_model, licenses, pii, quality, rules, secrets, simhash, tokens
+from strongbox.llm import alignment, decontaminate, extraction, language_model, licenses, pii, quality, rules, secrets, simhash, tokens
 from strongbox.llm.common import table, written
 from strongbox.llm.spans import joined
 from strongbox.session import fresh_dir
@@ -105,3 +105,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page."""
     pages = table(spark, data_dir, "pages").select(F.struct("page_id", "url").alias("page"), "html")
     return extraction.extract(pages, "page").select("page.page_id", "page.url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Align two tokenizers' tokens of every document, and report how usual the links between them are."""
+    files = []
+    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
+        with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+            files.append(file.read())
+    found = alignment.align(table(spark, data_dir, "documents"), *files, digest=True).documents
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongbox.llm import alignment, decontaminate, extraction, language_model, licenses, pii, quality, rules, secrets, simhash, tokens
+from strongbox.llm import alignment, decontaminate, extraction, language_model, languages, licenses, pii, quality, rules, secrets, simhash, tokens
 from strongbox.llm.common import table, written
 from strongbox.llm.spans import joined
 from strongbox.session import fresh_dir
@@ -115,3 +115,11 @@ def aligned_tokens(spark: SparkSession, data_dir: str, folder: str | None = None
             files.append(file.read())
     found = alignment.align(table(spark, data_dir, "documents"), *files, digest=True).documents
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the language of every document; every fourth one by a hash of its id is held out of training."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.coalesce(quality.fold("doc_id", 4) == 2, F.lit(False))
+    found = languages.identify(docs, languages.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -69,3 +69,22 @@ def import_insert_statements(spark: SparkSession, data_dir: str) -> DataFrame:
         .alias("joined_at"),
         F.try_element_at(v, F.lit("note")).alias("note"),
     )
+
+
+TASKS = (
+    "task_id bigint, project_id bigint, title string, notes string, done boolean, "
+    "estimate decimal(8,2), due_on date, updated_at timestamp_ntz"
+)
+WATCHERS = "task_id bigint, user_ref string"
+
+
+def load_copy_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tasks and their watchers loaded from plain dumps into a table each, COPY data and INSERT statements alike; returns the tasks."""
+    lines = parquet_source(spark, data_dir).table("copy_dump_lines")
+    schemas = {f"public.{name}": spark.createDataFrame([], columns).schema for name, columns in (("tasks", TASKS), ("task_watchers", WATCHERS))}
+    work = fresh_dir(spark, "dump-load")
+    tables = {}
+    for name, rows in sqldump.load_tables(lines, schemas).items():
+        tables[name] = VersionedTable(spark, f"{work}/{name}")
+        tables[name].create(rows)
+    return tables["public.tasks"].read()

@@ -8,6 +8,7 @@ Layout of one run under an archive root::
     <root>/<run>/attempts/<attempt>/tables/<table>/         whole owned tables
     <root>/<run>/attempts/<attempt>/owners/                 which entity owns which of those tables
     <root>/<run>/attempts/<attempt>/catalog/                one row per chapter and entity
+    <root>/<run>/attempts/<attempt>/digests/                rows, bytes and digests of each slice and bucket
     <root>/<run>/manifest-<attempt>/                        written last
 
 A run exists once a manifest folder holds ``_SUCCESS``; the last one in order of names counts. Everything an attempt
@@ -34,7 +35,7 @@ from pyspark.sql import types as T
 from strongbox.functions.sizes import row_bytes
 from strongbox.functions.text import entity_address, split_arguments
 from strongbox.operators import entities
-from strongbox.operators.audit import multiset_difference
+from strongbox.operators.audit import DIGESTS, digest_sums, multiset_difference
 from strongbox.operators.slicing import ENTITY_ID, linked_keys, matched_keys, slice_for_chapters
 from strongbox.plans.plan import Chapter, Plan, Step
 from strongbox.sources import fs
@@ -61,6 +62,10 @@ class VerificationFailed(RuntimeError):
     """An archived slice differs from its source slice."""
 
 
+class DamagedArchive(RuntimeError):
+    """Stored slices are not what the run wrote."""
+
+
 def manifest_dirs(spark: SparkSession, root: str, run: str) -> list[str]:
     base = f"{root.rstrip('/')}/{run}"
     return [
@@ -110,6 +115,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("bytes", T.LongType()),
         T.StructField("schema", T.StringType()),
         T.StructField("n_columns", T.IntegerType()),
+        T.StructField("digest", T.StringType()),
     ]
 )
 
@@ -164,7 +170,7 @@ def slice_storage_schema(source_schema: T.StructType, layout: str) -> T.StructTy
     return T.StructType(fields)
 
 
-def read_slices(spark: SparkSession, info: RunInfo, source_table: str, source_schema: T.StructType | None = None) -> DataFrame:
+def read_slices(spark: SparkSession, info: RunInfo, source_table: str, source_schema: T.StructType | None = None, **options: str) -> DataFrame:
     """A run's stored slices of one source table, read with the stored schema.
 
     A run whose chapters selected no entity stored no schema; with the table's
@@ -174,7 +180,76 @@ def read_slices(spark: SparkSession, info: RunInfo, source_table: str, source_sc
     path = info.slice_path(source_table)
     if not fs.exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.options(**options).schema(schema).parquet(path)
+
+
+def slice_digests(spark: SparkSession, info: RunInfo, source_tables: list[str], **options: str) -> DataFrame:
+    """``table_name, chapter, step, entity_bucket, n_rows, bytes`` and digests of the slices as they are stored now.
+
+    A batch run has no buckets; theirs is -1.
+    """
+    out = None
+    for table in source_tables:
+        schema = info.table_schema(table)
+        if info.layout == PER_ENTITY:
+            schema = T.StructType([T.StructField(ENTITY_ID, T.StringType()), *schema])
+        stored = read_slices(spark, info, table, **options)
+        bucket = F.col(BUCKET) if info.layout == PER_ENTITY else F.lit(-1)
+        size = F.count(F.lit(1)).cast("long").alias("n_rows"), F.sum(row_bytes(info.table_schema(table))).cast("long").alias("bytes")
+        part = stored.groupBy(F.lit(table).alias("table_name"), "chapter", "step", bucket.alias(BUCKET)).agg(*size, *digest_sums(schema))
+        out = part if out is None else out.unionByName(part)
+    return spark.createDataFrame([], DIGEST_SCHEMA) if out is None else out
+
+
+DIGEST_SCHEMA = f"table_name string, chapter string, step string, {BUCKET} int, n_rows bigint, bytes bigint, digest_a decimal(38,0), digest_b decimal(38,0)"
+
+
+def record_digests(spark: SparkSession, info: RunInfo, source_tables: list[str]) -> dict[tuple[str, str], dict]:
+    """Stores what the run's slices can be checked against; returns ``n_rows, bytes, digest`` per chapter and step."""
+    path = f"{info.attempt_dir}/digests"
+    slice_digests(spark, info, source_tables).coalesce(1).write.mode("errorifexists").parquet(path)
+    sums = [F.sum(c).alias(c) for c in ("n_rows", "bytes", *DIGESTS)]
+    totals = spark.read.schema(DIGEST_SCHEMA).parquet(path).groupBy("chapter", "step").agg(*sums)
+    return {(r["chapter"], r["step"]): {"n_rows": r["n_rows"], "bytes": r["bytes"], "digest": f"{r['digest_a']}:{r['digest_b']}"} for r in totals.collect()}
+
+
+def check_slices(spark: SparkSession, info: RunInfo) -> DataFrame:
+    """``chapter, step, n_recorded, n_found, status`` of every slice: ``intact``, ``changed`` or ``missing``.
+
+    Only the archive is read. ``n_found`` is NULL where nothing is left of a slice
+    that had rows. A run without stored digests is checked by its row counts.
+    """
+    steps = [s for s in info.steps if s.get("step")]
+    wanted = spark.createDataFrame(
+        [(s["chapter"], s["step"], s["n_rows"], s.get("digest")) for s in steps], "chapter string, step string, n_recorded bigint, digest string"
+    )
+    tolerant = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
+    sums = [F.sum(c).alias(c) for c in ("n_rows", *DIGESTS)]
+    found = slice_digests(spark, info, sorted({s["source_table"] for s in steps}), **tolerant).groupBy("chapter", "step").agg(*sums)
+    same = (F.col("n_rows") == F.col("n_recorded")) & (F.col("digest").isNull() | (F.concat_ws(":", *DIGESTS) == F.col("digest")))
+    nothing = F.col("n_rows").isNull()
+    status = F.when(nothing & (F.col("n_recorded") > 0), "missing").when(nothing | same, "intact").otherwise("changed")
+    n_found = F.when(nothing & (F.col("n_recorded") == 0), F.lit(0)).otherwise(F.col("n_rows")).cast("bigint")
+    return wanted.join(found, ["chapter", "step"], "left").select("chapter", "step", "n_recorded", n_found.alias("n_found"), status.alias("status"))
+
+
+def require_intact(spark: SparkSession, info: RunInfo, chapter: str | None = None, buckets: list[int] | None = None) -> None:
+    """Raises :class:`DamagedArchive` unless the slices are as the run wrote them.
+
+    With ``chapter`` and ``buckets``, only these parts are read and compared.
+    """
+    if buckets is None:
+        bad = check_slices(spark, info).where("status <> 'intact'").collect()
+    else:
+        tables = sorted({s["source_table"] for s in info.steps if s.get("step") and s["chapter"] == chapter})
+        if not any(s.get("digest") for s in info.steps):
+            return
+        part = (F.col("chapter") == chapter) & F.col(BUCKET).isin(buckets)
+        recorded = spark.read.schema(DIGEST_SCHEMA).parquet(f"{info.attempt_dir}/digests").where(part)
+        now = slice_digests(spark, info, tables, ignoreCorruptFiles="true", ignoreMissingFiles="true").where(part)
+        bad = recorded.exceptAll(now).unionAll(now.exceptAll(recorded)).select("chapter", "step", BUCKET).distinct().collect()
+    if bad:
+        raise DamagedArchive(f"run {info.run!r} is damaged: {[tuple(r) for r in bad]}")
 
 
 def read_catalog(spark: SparkSession, info: RunInfo) -> DataFrame:
@@ -414,10 +489,7 @@ def archive(
     if verify:
         verify_run(spark, info, plan, source, keys, by_table, raise_on_difference=True, fingerprint=fingerprint)
 
-    sizes = {}
-    if by_table:
-        for r in written_step_sizes(spark, info, list(by_table)).collect():
-            sizes[(r["chapter"], r["step"])] = (r["n_rows"], r["bytes"])
+    sizes = record_digests(spark, info, list(by_table))
     created = now.astimezone(timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
     rows = []
     for chapter in plan.chapters:
@@ -430,11 +502,11 @@ def archive(
         )
         steps = plan.slice_steps(chapter) if chapter in active else []
         for step in steps:
-            n, b = sizes.get((chapter.name, step.name), (0, 0))
+            size = sizes.get((chapter.name, step.name), {"n_rows": 0, "bytes": 0, "digest": None})
             sch = schemas[step.source_table]
             rows.append({**base, "step": step.name, "kind": step.kind, "position": step.position,
                          "source_table": step.source_table, "key_column": step.key_column, "owners": step.owners,
-                         "n_rows": n, "bytes": b, "schema": sch.json(), "n_columns": len(sch.fields)})
+                         **size, "schema": sch.json(), "n_columns": len(sch.fields)})
         for name, n in archived_tables.items():
             if name not in owners_by_chapter.get(chapter.name, set()):
                 continue

@@ -61,6 +61,20 @@ def fingerprinted(df: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
+def digest_sums(schema: T.StructType) -> list[Column]:
+    """``digest_a, digest_b``: sums of two hashes over all rows of a group.
+
+    They do not depend on the order of the rows, count repeated ones, and tell
+    a NULL from an empty value. Sums of parts add up to the sum of the whole.
+    """
+    cols = [_flagged(_groupable(F.col(f"`{f.name}`"), f.dataType), f.dataType) for f in schema.fields]
+    hashes = F.xxhash64(*cols), F.xxhash64(F.lit("salt"), *cols)
+    return [F.sum(h.cast("decimal(20,0)")).cast("decimal(38,0)").alias(name) for h, name in zip(hashes, DIGESTS)]
+
+
+DIGESTS = ("digest_a", "digest_b")
+
+
 def multiset_difference(
     expected: DataFrame, actual: DataFrame, by: list[str] | None = None, fingerprint: bool = False
 ) -> DataFrame:

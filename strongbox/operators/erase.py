@@ -78,14 +78,13 @@ def erase_from_archive(
         spark.read.schema(info.table_schema(table)).parquet(f"{info.attempt_dir}/tables/{table}").write.parquet(f"{new.attempt_dir}/tables/{table}")
 
     tables = sorted({s["source_table"] for s in steps})
-    sizes = {(r["chapter"], r["step"]): r for r in arch.written_step_sizes(spark, new, tables).collect()}
+    sizes = arch.record_digests(spark, new, tables)
     entities_left = {r["chapter"]: r["count"] for r in arch.read_catalog(spark, new).groupBy("chapter").count().collect()}
     rows = []
     for s in info.steps:
         s = {**s, "attempt": new.attempt, "n_entities": entities_left.get(s["chapter"], 0)}
         if s["step"]:
-            size = sizes.get((s["chapter"], s["step"]))
-            s |= {"n_rows": size["n_rows"] if size else 0, "bytes": size["bytes"] if size else 0}
+            s |= sizes.get((s["chapter"], s["step"]), {"n_rows": 0, "bytes": 0, "digest": None})
         if s["kind"] != TABLE or (s["chapter"], s["source_table"]) in owned:
             rows.append(s)
     earlier = arch.manifest_dirs(spark, info.root, info.run)

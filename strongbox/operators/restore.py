@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strongbox.operators.archive import BUCKET, PER_ENTITY, RunInfo, archived_owners, archived_table_sizes, read_catalog, read_slices
+from strongbox.operators.archive import (
+    BUCKET, PER_ENTITY, RunInfo, archived_owners, archived_table_sizes, read_catalog, read_slices, require_intact,
+)
 from strongbox.operators.catalog import date_condition, ids_frame
 from strongbox.operators.slicing import ENTITY_ID, matched_keys
 from strongbox.plans.plan import HOOK, TABLE
+from strongbox.sources.catalog_table import CatalogTable
 from strongbox.sources.store import VersionedTable
 
 
@@ -68,7 +71,7 @@ def recreate_tables(spark: SparkSession, info: RunInfo, targets: dict[str, Versi
 def restore_batch(
     spark: SparkSession,
     info: RunInfo,
-    tables: dict[str, VersionedTable],
+    tables: dict[str, VersionedTable | CatalogTable],
     restore_id: str,
     tables_root: str | None = None,
     only: list[str] | None = None,
@@ -79,7 +82,10 @@ def restore_batch(
     their slices, so a row two chapters archived comes back once per source
     occurrence. ``only`` limits the restore to some target tables. Running
     the same ``restore_id`` again appends only what is still missing.
-    Returns the rows appended per target by this call.
+    Before the first append, all targets' schemas are checked, and all slices
+    against the digests that the run recorded. ``tables`` can be versioned tables
+    or tables of the session catalog. Returns the rows appended per target by
+    this call.
     """
     order = restore_order(info)
     targets: list[str] = []
@@ -88,11 +94,11 @@ def restore_batch(
             targets.append(s["source_table"])
     for table in targets:
         tables[table].check_schema(spark.createDataFrame([], info.table_schema(table)))
+    require_intact(spark, info)
     appended = {}
     for table in targets:
         rows = archived_once(spark, info, table, info.table_schema(table))
-        version = tables[table].append(rows, label=f"{restore_id}:{info.run}:{table}")
-        appended[table] = 0 if version is None else spark.read.parquet(version.path).count()
+        appended[table] = tables[table].append_counted(rows, label=f"{restore_id}:{info.run}:{table}")
     if tables_root is not None:
         names = {s["source_table"] for s in info.steps if s.get("kind") == TABLE}
         recreate_tables(spark, info, {n: VersionedTable(spark, f"{tables_root.rstrip('/')}/{n}") for n in names})
@@ -138,6 +144,7 @@ def restore_selected(
     """Appends the selected entities' archived rows: hooks first, then partial steps, then whole tables.
 
     ``selected`` has ``id`` and ``entity_bucket`` (from :func:`select_entities`).
+    The buckets that hold them are first checked against the run's digests.
     Slices are read with filters on chapter, step and bucket, so only the
     selected entities' bucket folders are listed and Parquet statistics on
     the sorted ``entity_id`` skip the rest. A repeated call with the same
@@ -152,7 +159,8 @@ def restore_selected(
     for s in order:
         tables[s["source_table"]].check_schema(spark.createDataFrame([], info.table_schema(s["source_table"])))
     wanted = selected.select(F.col("id").alias("__sid"), F.col(BUCKET).alias("__sb")).distinct()
-    chosen = wanted.agg(F.count("*"), F.bit_xor(F.xxhash64("__sid"))).first()
+    chosen = wanted.agg(F.count("*"), F.bit_xor(F.xxhash64("__sid")), F.collect_set("__sb")).first()
+    require_intact(spark, info, chapter, chosen[2])
     reports = []
     for s in order:
         table = s["source_table"]

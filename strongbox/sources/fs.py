@@ -64,6 +64,13 @@ def files_below(spark: SparkSession, path: str) -> dict[str, int]:
     return found
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Renames a file inside one store; an existing target is an error."""
+    (p, fs), (q, _) = _path(spark, source), _path(spark, target)
+    if fs.exists(q) or not fs.rename(p, q):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
     """Writes a small text file; without ``overwrite`` an existing file is an error."""
     p, fs = _path(spark, path)

@@ -148,6 +148,11 @@ class VersionedTable:
         aligned = df.toDF(*self.schema.names)
         return self.commit(self.write(aligned), "delta", label)
 
+    def append_counted(self, df: DataFrame, label: str) -> int:
+        """Like :meth:`append`; returns the rows that this call appended."""
+        version = self.append(df, label)
+        return 0 if version is None else self.spark.read.schema(self.schema).parquet(version.path).count()
+
     def replace(self, df: DataFrame) -> str:
         """Writes a new complete version (for example a purge remainder), not yet visible."""
         self.check_schema(df)

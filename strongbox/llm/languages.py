@@ -55,7 +55,8 @@ def samples(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFram
     place = F.xxhash64(text)
     labelled = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(F.col(lang).alias("lang"), F.col(text).alias("text"), place.alias("place"))
     labelled = labelled.withColumn("slot", F.pmod("place", F.lit(SAMPLED_TEXTS)))
-    chosen = labelled.groupBy("lang", "slot").agg(F.min("place").alias("place"))
+    # At most SAMPLED_TEXTS rows per language, as many as the model has samples.
+    chosen = F.broadcast(labelled.groupBy("lang", "slot").agg(F.min("place").alias("place")))
     first = F.pmod(F.shiftright("place", 8), F.greatest(F.length("text") - SAMPLED_CHARACTERS, F.lit(0)) + 1) + 1
     part = F.substring("text", first.cast("int"), F.lit(SAMPLED_CHARACTERS)).alias("sample")
     return labelled.join(chosen, ["lang", "slot", "place"], "left_semi").select("lang", "slot", part).dropDuplicates(["lang", "slot"]).drop("slot")

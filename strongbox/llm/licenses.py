@@ -33,13 +33,28 @@ NOTICES = (
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
 )
+#: For each notice, the words that a passage must hold to be this one, and those that make it another.
+TELLING = (
+    ("mit", ""),
+    ("permission granted", ""),
+    ("apache 2", ""),
+    ("compliance", ""),
+    ("cc nc", "sa nd"),
+    ("commons noncommercial", "sharealike noderivatives"),
+    ("commons attribution", "noncommercial sharealike noderivatives"),
+    ("commons sharealike", "noncommercial"),
+    ("gnu general 3", "lesser affero"),
+    ("gnu general", "lesser affero"),
+    ("mozilla", ""),
+    ("redistribution permitted", ""),
+)
 
 
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, GAP, -1), "")
 
 
-def similar_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text", notices=NOTICES, threshold: float = 0.8) -> DataFrame:
+def similar_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text", notices=NOTICES, telling=TELLING, threshold: float = 0.8) -> DataFrame:
     """Passages that hold at least ``threshold`` of a notice's words: ``key``, ``label`` and ``containment``.
 
     A passage is half as long again as the notice and may go over line ends.
@@ -49,11 +64,14 @@ def similar_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text", not
     block that reaches the threshold must hold one of the first few, so blocks
     are joined with the notices on those words only, each pair once. Passages
     are compared only where the whole block holds enough words. The notices are
-    a fixed list, so their side of the join is small.
+    a fixed list, so their side of the join is small. As notices of different
+    licenses share most of their words, a passage counts only if it holds the
+    words that are the notice's own and none that belong to another.
     """
     spark = docs.sparkSession
     sets = [(label, sorted(set(words.split())), math.ceil(1.5 * len(words.split()))) for label, words in notices]
-    known = sorted({w for _, words, _ in sets for w in words})
+    own = [(needed.split(), others.split()) for needed, others in telling]
+    known = sorted({w for _, words, _ in sets for w in words} | {w for _, others in own for w in others})
     step = max(span for _, _, span in sets)
     words = docs.where(F.col(text).isNotNull()).select(F.col(key), _words(F.lower(text)).alias("all"))
     words = words.select(key, F.transform("all", lambda w: F.when(w.isin(known), w)).alias("all"))
@@ -65,17 +83,22 @@ def similar_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text", not
     often = {r["word"]: r["count"] for r in blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
 
     prefixes = []
-    for label, words, span in sets:
+    for (label, words, span), (needed, others) in zip(sets, own):
         need = math.ceil(threshold * len(words))
         ordered = sorted(words, key=lambda w: (often.get(w, 0), w))
-        prefixes += [(label, ordered, need, span, w) for w in ordered[: len(words) - need + 1]]
-    prefix = spark.createDataFrame(prefixes, "label string, template array<string>, need int, span int, word string")
+        prefixes += [(label, ordered, need, span, needed, others, w) for w in ordered[: len(words) - need + 1]]
+    prefix = spark.createDataFrame(prefixes, "label string, template array<string>, need int, span int, needed array<string>, others array<string>, word string")
     filters = F.array(*map(F.lit, sorted({p[-1] for p in prefixes})))
     probes = blocks.select(key, "block", "words", F.explode(F.array_intersect("words", filters)).alias("word"))
     common = F.array_intersect("template", "words")
     candidates = probes.join(F.broadcast(prefix), "word").where((F.size(common) >= F.col("need")) & (F.get(common, F.lit(0)) == F.col("word")))
     passages = F.sequence(F.lit(1), F.greatest(F.size("block") - F.col("span") + 1, F.lit(1)))
-    held = F.array_max(F.transform(passages, lambda at: F.size(F.array_intersect("template", F.slice("block", at, F.col("span"))))))
+
+    def shared(passage: Column) -> Column:
+        own_words = (F.size(F.array_except("needed", passage)) == 0) & (F.size(F.array_intersect("others", passage)) == 0)
+        return F.when(own_words, F.size(F.array_intersect("template", passage))).otherwise(0)
+
+    held = F.array_max(F.transform(passages, lambda at: shared(F.slice("block", at, F.col("span")))))
     found = candidates.select(key, "label", "need", F.size("template").alias("size"), held.alias("held"))
     return found.where(F.col("held") >= F.col("need")).select(key, "label", (F.col("held") / F.col("size")).alias("containment"))
 
@@ -89,7 +112,7 @@ def license_labels(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     ``base_labels`` are the phrases' labels, ``labels`` also those of similar
     notices, both distinct and sorted. ``score`` is 1 with a phrase, else the
     largest share of a notice's words found in one passage, or 0. NULL and empty
-    texts have no words. Rows that share a key share the notices' labels.
+    texts have no words. Every row has labels of its own, also where keys repeat or are NULL.
     """
     phrase = "|".join(p.replace(" ", GAP) for p in PHRASES)
     pattern = rf"(?<![{WORD}])(?i:{phrase})(?![{WORD}])"
@@ -110,17 +133,19 @@ def license_labels(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     names = F.create_map(*(F.lit(x) for pair in PHRASES.items() for x in pair))
     some = F.size("places") > 0
     base = found.select(
-        F.col(key).alias("__key"),
+        F.struct(F.col(key).alias("key"), F.xxhash64("text").alias("text")).alias("__row"),
         "n_words",
         F.size("places").cast("bigint").alias("n_base"),
         F.when(some, words_before(F.get("places", F.lit(0))["start"])).alias("first_word"),
         F.when(some, words_before(F.element_at(F.when(some, F.col("places")), -1)["start"])).alias("last_word"),
         F.array_distinct(F.transform("places", lambda s: F.element_at(names, s["phrase"]))).alias("base"),
     )
-    similar = similar_blocks(docs, key, text).groupBy(key).agg(F.collect_set("label").alias("more"), F.max("containment").alias("containment"))
+    # Notices come back to their rows by key and text, so rows that share both also share their labels.
+    row = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text"))
+    similar = similar_blocks(docs.select(row.alias("__row"), text), "__row", text).groupBy("__row").agg(F.collect_set("label").alias("more"), F.max("containment").alias("containment"))
     more = F.coalesce("more", F.array().cast("array<string>"))
-    return base.join(similar, F.col("__key").eqNullSafe(F.col(key)), "left").select(
-        F.col("__key").alias(key), "n_words", "n_base", "first_word", "last_word",
+    return base.join(similar, "__row", "left").select(
+        F.col("__row.key").alias(key), "n_words", "n_base", "first_word", "last_word",
         F.array_sort("base").alias("base_labels"),
         F.array_sort(F.array_union("base", more)).alias("labels"),
         F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("containment", F.lit(0.0))).alias("score"),

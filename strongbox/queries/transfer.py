@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strongbox.operators import graph
 from strongbox.session import fresh_dir, parquet_source
 from strongbox.sources import exports, sqldump
 from strongbox.sources.store import VersionedTable
@@ -71,6 +72,21 @@ def import_insert_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def restore_parents_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported projects loaded so that none comes before its parent; those that never fit go to a table of their own."""
+    work = fresh_dir(spark, "parents-first")
+    exports.export_table(parquet_source(spark, data_dir).table("projects"), f"{work}/export")
+    projects = exports.read_export(spark, f"{work}/export")
+    order = graph.parents_first(projects, "project_id", "parent_id").checkpoint()
+    placed = projects.join(order.select("project_id", "batch"), "project_id").select(*projects.columns, "batch")
+    target, blocked = (VersionedTable(spark, f"{work}/{name}") for name in ("projects", "blocked_projects"))
+    target.create(spark.createDataFrame([], projects.schema))
+    for batch in range(1, (order.agg(F.max("batch")).first()[0] or 0) + 1):
+        target.append(placed.where(F.col("batch") == batch).drop("batch"), label=f"batch:{batch}")
+    blocked.create(placed.where(F.col("batch").isNull()).drop("batch"))
+    return order
+
+
 TASKS = (
     "task_id bigint, project_id bigint, title string, notes string, done boolean, "
     "estimate decimal(8,2), due_on date, updated_at timestamp_ntz"

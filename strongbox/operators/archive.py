@@ -645,6 +645,7 @@ def purge_remainders(
 
 
 PENDING = "purge.json"
+PURGED = "purged.json"
 
 
 def archive_and_purge(
@@ -667,7 +668,7 @@ def archive_and_purge(
     slice was written and verified: the remainders are written first, unseen,
     then the run's manifest, and only then do they replace the versions they
     were made from. A run that stopped after its manifest is finished by
-    running it again. ``owned`` holds the working tables that entities may own as
+    running it again; one whose purge is complete is refused. ``owned`` holds the working tables that entities may own as
     a whole: those that were archived are dropped, unless they changed
     meanwhile. Returns the archive and, per table, the row counts before
     and after.
@@ -676,8 +677,8 @@ def archive_and_purge(
     root = root.rstrip("/")
     if run_exists(spark, root, run):
         info = run_info(spark, root, run)
-        if not fs.exists(spark, f"{info.attempt_dir}/{PENDING}"):
-            raise RunExists(f"run {run!r} already has a manifest")
+        if not fs.exists(spark, f"{info.attempt_dir}/{PENDING}") or fs.exists(spark, f"{info.attempt_dir}/{PURGED}"):
+            raise RunExists(f"run {run!r} is finished")
         result = ArchiveResult(info, stored_keys(spark, info, plan), None)
     else:
         frozen = {t: tables[t].snapshot() for t in plan_tables(plan)}
@@ -706,4 +707,5 @@ def archive_and_purge(
     for name in {r["source_table"] for r in result.info.steps if r.get("kind") == "table"} & set(owned or ()):
         if owned[name].exists():
             owned[name].drop(pending["dropped"][name])
+    fs.write_text(spark, f"{result.info.attempt_dir}/{PURGED}", json.dumps(sorted(pending["purged"])))
     return result, {t: (made["before"], made["after"]) for t, made in pending["purged"].items()}

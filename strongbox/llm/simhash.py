@@ -50,35 +50,56 @@ def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", shing
     return with_bytes(docs, key, text).mapInArrow(partial(_fingerprints, shingle_words=shingle_words), schema)
 
 
+def _tables(max_distance: int) -> list[tuple[int, int, int]]:
+    """``half, flips, mask`` of each lookup table: fingerprints that agree on the bits of ``mask`` meet in it.
+
+    Of two near fingerprints, one half differs in at most ``max_distance // 2`` bits: ``flips``. What is left
+    for the other half is one bit less than the pieces that it is cut into, so one of them is equal.
+    """
+    tables = []
+    for half in range(2):
+        for flips in range(max_distance // 2 + 1):
+            if half and max_distance - flips <= flips:
+                continue  # Both halves differ by as much, so the first half's table has found the pair.
+            pieces = max_distance - flips + 1
+            cuts = [32 * i // pieces for i in range(pieces + 1)]
+            for low, high in zip(cuts, cuts[1:]):
+                tables.append((half, flips, 0xFFFFFFFF << 32 * half | ((1 << high) - (1 << low)) << 32 * (1 - half)))
+    return tables
+
+
 def near_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
-    """Links (``a``, ``b``) that connect all distinct fingerprints at most ``max_distance`` (0 to 2) bits apart.
-
-    The ball of radius one around each whole fingerprint is enumerated and
-    grouped by its points. Two fingerprints two bits apart meet at a point
-    between them; larger distances are not covered. The table entry of a point is a 64-bit map of
-    its neighbours that occur, so a cluster of any size costs 65 rows per
-    distinct fingerprint and never all pairs. Complete distances are verified
-    before a link counts.
+    """Every pair (``a``, ``b``) of distinct fingerprints at most ``max_distance`` (0 to 3) bits apart, once or more.
+
+    Multi-index hashing: a fingerprint has two segments of 32 bits, each with
+    tables of its own. The ball of radius one around a segment is enumerated and looked up,
+    and the complete distance of what is found is verified inside the join. A
+    table's key also holds a piece of the other segment, so that a segment
+    that many fingerprints share is no hot key; 43 bits or more must agree for
+    distances up to 2. A fingerprint has at most 2,080 others within 2 bits, so links grow with fingerprints.
     """
-    if not 0 <= max_distance <= 2:
-        raise ValueError("max_distance must be 0, 1 or 2")
-    # Small rows that each become 65: a fixed number of parts keeps them from being merged into a few tasks.
+    if not 0 <= max_distance <= 3:
+        raise ValueError("max_distance must be from 0 to 3")
+    # Small rows that each become dozens: a fixed number of parts keeps them from being merged into a few tasks.
     # They are spread by a hash, as Spark drops a repartition by the column that they are grouped by already.
     parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distinct = prints.select("fingerprint").distinct().repartition(parts, F.xxhash64("fingerprint"))
-    ball = (
-        distinct.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(64))).alias("bit"))
-        .withColumn("flip", F.expr("if(bit = 64, 0L, shiftleft(1L, bit))"))
-        .select(F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("point"), "flip")
-    )
-    table = ball.groupBy("point").agg(F.bit_or("flip").alias("flips"), F.min(F.col("flip") != 0).alias("absent"))
-    met = table.where(F.bit_count("flips") + F.when(F.col("absent"), 0).otherwise(1) > 1)
-    members = F.expr("transform(filter(sequence(0, 63), i -> getbit(flips, i) = 1), i -> point ^ shiftleft(1L, i))")
-    met = met.select("point", "absent", members.alias("near"))
-    centre = F.when(F.col("absent"), F.col("near")[0]).otherwise(F.col("point"))
-    links = met.select(centre.alias("a"), F.explode("near").alias("b"))
+    tables = list(enumerate(_tables(max_distance)))
+    own = [f"array(named_struct('slot', {slot}, 'value', fingerprint & {signed(mask)}L))" for slot, (_, _, mask) in tables]
+    # Of two fingerprints that differ in a bit, the one without it asks for the other.
+    ball = [
+        f"transform(filter(sequence({32 * half}, {32 * half + 31}), i -> getbit(fingerprint, i) = 0), "
+        f"i -> named_struct('slot', {slot}, 'value', (fingerprint | shiftleft(1L, i)) & {signed(mask)}L))"
+        if flips else own[slot]
+        for slot, (half, flips, mask) in tables
+    ]
+    none = "cast(array() as array<struct<slot:int,value:bigint>>)"
+    stored = distinct.select(F.col("fingerprint").alias("b"), F.expr(f"inline(concat({', '.join([none, *own])}))"))
+    asked = distinct.select(F.col("fingerprint").alias("a"), F.expr(f"inline(concat({', '.join([none, *ball])}))"))
+    stored = stored.withColumnsRenamed({"slot": "__slot", "value": "__value"})
     distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return links.where((distance > 0) & (distance <= max_distance))
+    same = (F.col("slot") == F.col("__slot")) & (F.col("value") == F.col("__value"))
+    return asked.join(stored, same & (distance > 0) & (distance <= max_distance)).select("a", "b")
 
 
 def near_duplicates(

@@ -19,11 +19,14 @@ from strongbox.llm.labelled_pages import page
 
 #: Elements that stand inside a line of text; all others begin and end a block.
 INLINE = set(
-    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr "
+    # Formulas
+    "math maction merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub "
+    "msubsup msup mtable mtd mtext mtr munder munderover semantics annotation annotation-xml".split()
 )
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose text is never shown.
-HIDDEN = set("script style noscript template svg math iframe object canvas".split())
+HIDDEN = set("script style noscript template svg annotation annotation-xml iframe object canvas".split())
 #: Elements that an equal one ends, up to the elements that may hold both.
 SIBLINGS = {
     "p": {"div", "article", "section", "td", "li", "body"}, "li": {"ul", "ol", "menu"}, "tr": {"table"}, "td": {"tr", "table"},

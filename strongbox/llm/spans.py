@@ -1,7 +1,8 @@
-"""Finding pattern matches with their positions, with SQL functions only."""
+"""Finding pattern matches with their positions, with SQL functions only, and masking spans of texts."""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,3 +54,24 @@ def matches(text: Column, pattern: str) -> Column:
 def joined(spans: Column) -> Column:
     """``kind:start:end`` of each span, comma-joined in the array's order."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def mask_spans(text: str, starts: list[int], ends: list[int], mask: str) -> str:
+    """``text`` with ``mask`` in place of each span; spans ascend by start, and those that overlap share one mask."""
+    pieces, at = [], 0
+    for start, end in zip(starts, ends):
+        if start >= at:
+            pieces += [text[at:start], mask]
+        at = max(at, end)
+    return "".join([*pieces, text[at:]])
+
+
+def masked(text: Column, spans: Column, mask: str) -> Column:
+    """:func:`mask_spans` as a column. Texts without spans stay as they are and never leave the JVM."""
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else mask_spans(t, s, e, mask) for t, s, e in zip(texts, starts, ends)], dtype=object)
+
+    some = F.size(spans) > 0
+    return F.coalesce(cut(F.when(some, text), *(F.when(some, F.transform(spans, lambda s: s[end])) for end in ("start", "end"))), text)

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongbox.llm import decontaminate, quality, secrets, simhash, tokens
 from strongbox.llm.common import table, written
+from strongbox.llm.spans import masked
 from strongbox.session import fresh_dir
 
 #: Documents that score lower are rejected.
@@ -37,16 +38,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Where ids repeat or are NULL, rows are numbered and the first one stays.
+    Where ids repeat, the first of their rows stays; NULL ids come last.
     """
     rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
     if rows == ids:
-        numbered = docs.withColumn("__row", F.col("doc_id"))
-    else:
-        numbered = written(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
-    groups = simhash.near_duplicates(numbered, "__row", shingle_words=3, max_distance=2)
-    first = groups.where(F.col("__row") == F.col("component_id")).select("__row")
-    return numbered.join(first, "__row", "left_semi").drop("__row")
+        groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=2)
+        return docs.join(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    numbered = written(docs.select("*", F.monotonically_increasing_id().alias("__row")), "numbered")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__row").alias("__order")
+    groups = simhash.near_duplicates(numbered.select(order, "text"), "__order", shingle_words=3, max_distance=2)
+    first = groups.where(F.col("__order.__row") == F.col("component_id.__row")).select("__order.__row")
+    return numbered.join(first, "__row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,18 +59,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace every secret in the texts by a mask; all documents stay."""
-    found = secrets.scan(docs, fresh_dir(spark, "secret-ledger"), docs.columns)
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("text"))
-
-    def mask(done: Column, span: Column) -> Column:
-        gap = F.substring("text", (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        masked = F.struct(span["end"].alias("at"), F.concat(done["text"], gap, F.lit(MASK)).alias("text"))
-        longer = F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["text"].alias("text"))
-        return F.when(span["start"] >= done["at"], masked).otherwise(longer)
-
-    rest = F.aggregate("findings", start, mask, lambda done: F.concat(done["text"], F.substring("text", (done["at"] + 1).cast("int"), F.length("text"))))
-    masked = found.withColumn("text", F.when(F.size("findings") > 0, rest).otherwise(F.col("text")))
-    return masked.withColumn("n_chars", F.when(F.size("findings") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+    found = secrets.scan(_whole_rows(docs), fresh_dir(spark, "secret-ledger"), ["row"])
+    text, some = F.col("row.text"), F.size("findings") > 0
+    found = found.select("row", some.alias("some"), masked(text, F.col("findings"), MASK).alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.when(F.col("some"), F.length("text")).otherwise(F.col("row.n_chars"))}
+    return found.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

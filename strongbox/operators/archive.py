@@ -50,6 +50,9 @@ BUCKET = "entity_bucket"
 # split into several files instead of one very large one.
 MAX_RECORDS_PER_FILE = 5_000_000
 
+# Writer settings: each file of a per-entity archive can tell which entities it lacks.
+BLOOM_FILTERS = {f"parquet.bloom.filter.enabled#{ENTITY_ID}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
 # Whole owned tables copied at the same time; each copy is its own Spark job.
 PARALLEL_TABLE_COPIES = 4
 
@@ -318,12 +321,16 @@ def write_table_slices(
 
 
 def store_slices(rows: DataFrame, path: str) -> None:
-    """Writes slices by chapter and step and, in the per-entity layout, by bucket and sorted by entity."""
+    """Writes slices by chapter and step and, in the per-entity layout, by bucket and sorted by entity.
+
+    A large bucket is written by several tasks, whose files all span its entities; Bloom
+    filters tell a selective restore which of them hold the ones it wants.
+    """
     folders = ["chapter", "step"] + ([BUCKET] if BUCKET in rows.columns else [])
     out = rows.hint("rebalance", *folders)
     if BUCKET in folders:
         out = out.sortWithinPartitions(*folders, ENTITY_ID)
-    out.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*folders).parquet(path)
+    out.write.mode("errorifexists").options(**BLOOM_FILTERS).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*folders).parquet(path)
 
 
 def copy_whole_tables(

@@ -8,8 +8,10 @@ the same restore again skips what was already appended and finishes the rest.
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +24,9 @@ from strongbox.plans.plan import HOOK, TABLE
 from strongbox.sources.catalog_table import CatalogTable
 from strongbox.sources.store import VersionedTable
 
+#: Most selected entities whose ids are given to the scan of archived rows.
+PUSHED_IDS = 100
+
 
 def restore_order(info: RunInfo, chapter: str | None = None) -> list[dict]:
     """The run's written steps in load order: hooks in reverse plan order, then
@@ -132,6 +137,12 @@ def select_entities(
     return cat
 
 
+def any_of(ids: list[str]) -> Column:
+    """Whether the entity is one of ``ids``, in lists short enough for Parquet to look up each id in Bloom filters."""
+    groups = [ids[i : i + 10] for i in range(0, len(ids), 10)]
+    return reduce(or_, (F.col(ENTITY_ID).isin(g) for g in groups), F.lit(False))
+
+
 def restore_selected(
     spark: SparkSession,
     info: RunInfo,
@@ -146,8 +157,9 @@ def restore_selected(
     ``selected`` has ``id`` and ``entity_bucket`` (from :func:`select_entities`).
     The buckets that hold them are first checked against the run's digests.
     Slices are read with filters on chapter, step and bucket, so only the
-    selected entities' bucket folders are listed and Parquet statistics on
-    the sorted ``entity_id`` skip the rest. A repeated call with the same
+    selected entities' bucket folders are read. Up to ``PUSHED_IDS`` ids are
+    also given to the scan, where statistics and Bloom filters of ``entity_id``
+    skip the data of other entities; more are joined only. A repeated call with the same
     ``restore_id`` and entities appends only what is missing; other entities
     are another restore. The archived tables among ``owned`` that a selected entity
     owns are recreated, once however many own them. Returns ``kind, table_name,
@@ -161,11 +173,12 @@ def restore_selected(
     wanted = selected.select(F.col("id").alias("__sid"), F.col(BUCKET).alias("__sb")).distinct()
     chosen = wanted.agg(F.count("*"), F.bit_xor(F.xxhash64("__sid")), F.collect_set("__sb")).first()
     require_intact(spark, info, chapter, chosen[2])
+    held_here = any_of([r["__sid"] for r in wanted.collect()]) if chosen[0] <= PUSHED_IDS else F.lit(True)
     reports = []
     for s in order:
         table = s["source_table"]
         data_cols = [f.name for f in info.table_schema(table).fields]
-        stored = read_slices(spark, info, table).where((F.col("chapter") == chapter) & (F.col("step") == s["step"]))
+        stored = read_slices(spark, info, table).where((F.col("chapter") == chapter) & (F.col("step") == s["step"]) & held_here)
         rows = stored.join(wanted, (F.col(ENTITY_ID) == F.col("__sid")) & (F.col(BUCKET) == F.col("__sb")), "left_semi")
         label = f"{restore_id}:{info.run}:{chapter}:{s['step']}:{chosen[0]}:{chosen[1]}"
         tables[table].append(rows.select(*[F.col(f"`{c}`") for c in data_cols]), label=label)

@@ -14,6 +14,8 @@ from string import Formatter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongbox.operators.keyfilter import HASHABLE, may_match
+
 ENTITY_ID = "entity_id"
 CHILD_KEY = "child_key"
 CHAPTER = "chapter"
@@ -79,6 +81,8 @@ def slice_for_chapters(df: DataFrame, targets: list[tuple[str, str, DataFrame]],
     candidate per chapter and joined once with the union of all key sets, so
     the table is read once however many chapters slice it. Keys that
     :func:`linked_keys` made are joined on their child keys, each by itself.
+    Where the keys are too many to be broadcast, rows that cannot match are
+    left out before the shuffle, so the keys should be stored.
     """
     for name in RESERVED + (CHAPTER,):
         if name in df.columns:
@@ -87,11 +91,15 @@ def slice_for_chapters(df: DataFrame, targets: list[tuple[str, str, DataFrame]],
     if len(targets) == 1 or len(key_types) > 1 or any(CHILD_KEY in keys.columns for _, _, keys in targets):
         parts = []
         for chapter, key_column, keys in targets:
+            matched = matched_keys(keys, "__k")
+            likely = df
+            if dict(matched.dtypes)["__k"] == dict(df.dtypes)[key_column] in HASHABLE:
+                likely = df.where(may_match(matched, F.col(key_column)))
             if CHILD_KEY in keys.columns:
-                part = slice_through(df, key_column, keys)
+                part = slice_through(likely, key_column, keys)
                 part = part.withColumn(ENTITY_ID, F.col(ENTITY_ID).cast("string")) if id_as_text else part
             else:
-                part = slice_per_entity(df, key_column, keys, id_as_text=id_as_text)
+                part = slice_per_entity(likely, key_column, keys, id_as_text=id_as_text)
             parts.append(part.select(F.lit(chapter).alias(CHAPTER), *part.columns))
         out = parts[0]
         for p in parts[1:]:
@@ -105,6 +113,8 @@ def slice_for_chapters(df: DataFrame, targets: list[tuple[str, str, DataFrame]],
         *[F.struct(F.lit(ch).alias("__ch"), F.col(kc).alias("__k")) for ch, kc, _ in targets]
     )
     expanded = df.select("*", F.inline(candidates)).where(F.col("__k").isNotNull())
+    if {dict(all_keys.dtypes)["__id"]} == key_types <= set(HASHABLE):
+        expanded = expanded.where(may_match(all_keys, F.col("__ch"), F.col("__k")))
     joined = expanded.join(all_keys, (F.col("__ch") == F.col("__kch")) & (F.col("__k") == F.col("__id")), "inner")
     tag = F.col("__k").cast("string") if id_as_text else F.col("__k")
     return joined.select(

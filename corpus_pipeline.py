@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongbox.llm import decontaminate, quality, secrets, simhash, tokens
 from strongbox.llm.common import table, written
-from strongbox.llm.spans import masked
 from strongbox.session import fresh_dir
 
 #: Documents that score lower are rejected.
@@ -61,7 +60,19 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     """Replace every secret in the texts by a mask; all documents stay."""
     found = secrets.scan(_whole_rows(docs), fresh_dir(spark, "secret-ledger"), ["row"])
     text, some = F.col("row.text"), F.size("findings") > 0
-    found = found.select("row", some.alias("some"), masked(text, F.col("findings"), MASK).alias("text"))
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("text"))
+
+    def part(begin: Column, length: Column) -> Column:
+        return F.substring(text, (begin + 1).cast("int"), length.cast("int"))
+
+    def mask(done: Column, span: Column) -> Column:
+        gap = part(done["at"], span["start"] - done["at"])
+        masked = F.struct(span["end"].alias("at"), F.concat(done["text"], gap, F.lit(MASK)).alias("text"))
+        longer = F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["text"].alias("text"))
+        return F.when(span["start"] >= done["at"], masked).otherwise(longer)
+
+    whole = F.aggregate("findings", start, mask, lambda done: F.concat(done["text"], part(done["at"], F.length(text))))
+    found = found.select("row", some.alias("some"), F.when(some, whole).otherwise(text).alias("text"))
     changed = {"text": F.col("text"), "n_chars": F.when(F.col("some"), F.length("text")).otherwise(F.col("row.n_chars"))}
     return found.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
